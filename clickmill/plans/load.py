@@ -187,7 +187,8 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/clickmill/{name}-{uuid.uuid4().hex}"
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet at ``path`` and read them back, cutting the lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -230,7 +231,7 @@ def run_load(
 
         hot = hot_keys(clicks.kept, JOIN_KEY, hot_share)
         rows = final_rows(clicks.kept, items.kept, load_ts, contract, hot)
-        staged = _stage(rows, work_folder(spark, "final-staged"))
+        staged = stage(rows, work_folder(spark, "final-staged"))
         assert_no_nulls(staged, table_name=FINAL_TABLE)
         assert_unique(staged, FINAL_KEYS, table_name=FINAL_TABLE)
         sink.overwrite(conform_to_contract(staged, contract, enforce_not_null=True), FINAL_TABLE)

@@ -120,3 +120,24 @@ WITH parsed AS (
 def stage_sql(select: str) -> str:
     """A query over the load's stages: :data:`LOAD_STAGES_SQL` followed by ``select``."""
     return LOAD_STAGES_SQL + select
+
+
+# Names of the stage expressions above, for renaming a second copy of them.
+STAGE_NAMES = [
+    "parsed", "keyed_clicks", "scored_clicks", "sparse_clicks", "complete_clicks", "clicks_filled",
+    "clicks_lowered", "clean_clicks", "superseded_clicks", "keyed_items", "scored_items", "sparse_items",
+    "complete_items", "items_filled", "items_distinct", "clean_items", "conflicting_items",
+    "clicks_join_items", "joined_filled", "load_time", "final_rows", "final_table",
+]
+
+
+def stages_over(prefix: str, clicks_source: str) -> str:
+    """The stage expressions over another click source, every name prefixed; no leading WITH."""
+    import re
+
+    body = LOAD_STAGES_SQL.strip()
+    assert body.startswith("WITH ")
+    body = body[len("WITH "):]
+    body = body.replace("FROM click_log\n), keyed_clicks", f"FROM {clicks_source}\n), keyed_clicks", 1)
+    pattern = re.compile(r"\b(" + "|".join(STAGE_NAMES) + r")\b")
+    return pattern.sub(lambda m: prefix + m.group(1), body)
