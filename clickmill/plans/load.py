@@ -21,10 +21,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import errors
+from clickmill.functions import is_missing, parse_click_time
 from clickmill.operators.cleanse import (
     cast_columns,
     drop_null_keys,
@@ -66,6 +67,7 @@ from clickmill.schemas import (
     ITEM_NULL_TABLE,
     ITEM_WINNER_ORDER,
     JOIN_KEY,
+    SPARSE_SHARE,
 )
 from clickmill.sources.readers import read_declared, read_table_contract
 from clickmill.sources.sinks import TableSink
@@ -91,6 +93,27 @@ def keyed_clicks(raw_clicks: DataFrame) -> DataFrame:
     return drop_null_keys(parsed_clicks(raw_clicks), CLICK_KEYS)
 
 
+def raw_sparse_condition(raw_clicks: DataFrame) -> Column:
+    """The sparse-row test on raw click columns, judging the time and id as parsed.
+
+    An unparseable time or an id outside 32 bits counts as missing, exactly as
+    after :func:`parsed_clicks`; the raw values themselves are left untouched.
+    """
+    terms = []
+    for c in CLICK_COLUMNS:
+        if c == "event_timestamp":
+            missing = parse_click_time(c).isNull()
+        elif c == "id":
+            missing = F.col(c).try_cast(CLICK_TYPES["id"]).isNull()
+        else:
+            missing = is_missing(raw_clicks, c)
+        terms.append(F.when(missing, F.lit(1)).otherwise(F.lit(0)))
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total > F.lit(SPARSE_SHARE * len(CLICK_COLUMNS))
+
+
 def filled_clicks(dense_clicks: DataFrame) -> DataFrame:
     """Defaults for nulls, then the source lower-cased."""
     return lowercase_column(fill_defaults(dense_clicks, CLICK_DEFAULTS), "redirection_source")

@@ -45,7 +45,12 @@ def _load(spark: SparkSession, path: str | Sequence[str], fmt: str, options: dic
     reader = spark.read.format(fmt).options(**options)
     if fmt == "csv":
         # Every column as text, named from the header; cast by name afterwards.
-        reader = reader.option("header", "true").option("inferSchema", "false")
+        reader = (
+            reader.option("header", "true")
+            .option("inferSchema", "false")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     try:
         return reader.load(paths)
     except (AnalysisException, CapturedException) as exc:
