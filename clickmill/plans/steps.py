@@ -22,7 +22,12 @@ from clickmill.operators.cleanse import (
     split_sparse,
 )
 from clickmill.operators.enrich import derive_event_date, join_using
-from clickmill.operators.quality import conform_to_contract, rows_and_columns_report
+from clickmill.operators.quality import (
+    assert_no_nulls,
+    assert_unique,
+    conform_to_contract,
+    rows_and_columns_report,
+)
 from clickmill.plans import load
 from clickmill.plans.sql_base import stage_sql
 from clickmill.plans.tables import Inputs
@@ -32,6 +37,7 @@ from clickmill.schemas import (
     CLICK_KEYS,
     CLICK_TYPES,
     CLICK_WINNER_ORDER,
+    FINAL_KEYS,
     FINAL_TABLE,
     ITEM_COLUMNS,
     ITEM_KEYS,
@@ -247,6 +253,15 @@ def write_reject_tables(spark: SparkSession, folder: str, sink=None) -> DataFram
     return out
 
 
+def _gated_final(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Final rows staged once in the work folder, gated, then marked with the contract's not-null columns."""
+    rows = load.final_rows(inputs.clicks.kept, inputs.items.kept, inputs.load_time, inputs.contract)
+    staged = load.stage(rows, load.work_folder(spark, name))
+    assert_no_nulls(staged, table_name=FINAL_TABLE)
+    assert_unique(staged, FINAL_KEYS, table_name=FINAL_TABLE)
+    return conform_to_contract(staged, inputs.contract, enforce_not_null=True)
+
+
 def overwrite_table_load(
     spark: SparkSession,
     folder: str,
@@ -257,7 +272,7 @@ def overwrite_table_load(
     """Write the final rows to a database table by overwrite, twice, and read the table back."""
     inputs = Inputs(spark, folder)
     sink = JdbcSink(url, options if options is not None else EMBEDDED_JDBC_OPTIONS)
-    rows = conform_final_schema(spark, folder)
+    rows = _gated_final(spark, inputs, "final-jdbc")
     for _ in range(2):
         sink.overwrite(rows, table)
     back = sink.read(spark, table)
@@ -268,7 +283,7 @@ def partitioned_final_export(spark: SparkSession, folder: str, target: str | Non
     """Export the final rows as Parquet, one folder per event_d, and count rows per folder."""
     inputs = Inputs(spark, folder)
     target = target or load.work_folder(spark, "export")
-    rows = conform_final_schema(spark, folder)
+    rows = _gated_final(spark, inputs, "final-export")
     write_partitioned(rows, target, "event_d", spread=("session_id", "item_id"))
     back = spark.read.parquet(target)
     return back.groupBy("event_d").agg(F.count(F.lit(1)).alias("n_rows"))
