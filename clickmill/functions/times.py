@@ -1,10 +1,11 @@
 """Time parsing and UTC calendar arithmetic that do not depend on the session zone.
 
-Event times arrive as ``M/d/yyyy H:m`` text.  They are matched with one regular
-expression and assembled with ``try_make_timestamp`` in UTC, so a malformed or
-impossible value becomes NULL instead of raising under ANSI mode, and the
-result is the same whatever ``spark.sql.session.timeZone`` is.  Dates and hours
-are taken from epoch seconds for the same reason.
+Event times arrive as ``M/d/yyyy H:m`` text.  Their shape is checked with one
+regular expression and they are parsed with ``try_to_timestamp`` against an
+explicit UTC offset, so a malformed or impossible value becomes NULL instead of
+raising under ANSI mode, and the result is the same whatever
+``spark.sql.session.timeZone`` is.  Dates and hours are taken from epoch
+seconds for the same reason.
 """
 
 from __future__ import annotations
@@ -24,17 +25,14 @@ _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 def parse_click_time(c: Column | str, pattern: str = CLICK_TIME_PATTERN) -> Column:
     """Parse click time text to a UTC timestamp; anything else gives NULL.
 
-    ``pattern`` must capture month, day, year, hour and minute in that order.
+    ``pattern`` fixes the accepted shape (digits and separators only); the
+    text is then parsed with an explicit ``+0000`` offset appended, so the
+    instant does not depend on the session time zone, and impossible dates or
+    times give NULL instead of raising.
     """
     text = F.col(c) if isinstance(c, str) else c
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
-
-    built = F.try_make_timestamp(
-        part(3), part(1), part(2), part(4), part(5), F.lit(0), F.lit("UTC")
-    )
-    return F.when(text.rlike(pattern), built)
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("M/d/yyyy H:m Z"))
+    return F.when(text.rlike(pattern), parsed)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -93,6 +93,19 @@ def bind_to_schema(df: DataFrame, schema: T.StructType, lenient: bool = False) -
     return df.select(*cols)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give an input read as fewer partitions than the cluster has cores one partition per core.
+
+    A small input stored as one row group is read by a single task, which
+    would then run every per-row step alone.  Large inputs already arrive in
+    many splits and are returned unchanged; counting splits runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_declared(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -110,7 +123,7 @@ def read_declared(
     """
     raw = _load(spark, path, fmt, options or {})
     require_columns(raw, required, what=str(path))
-    df = bind_to_schema(raw, schema)
+    df = spread_small_input(bind_to_schema(raw, schema))
     if check_rows:
         require_rows(df, what=str(path))
     return df
