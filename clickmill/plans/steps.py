@@ -164,24 +164,35 @@ def fill_unmatched_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean clicks and clean items joined under each join type, tagged ``join_type``."""
+    """Clean clicks and clean items joined under each join type, tagged ``join_type``.
+
+    Right and full outer joins are built as the left or inner join plus the
+    items no click refers to.  Those items come from an anti-join against the
+    clicks' distinct item ids (a map-side combined aggregate), so the hot item's
+    clicks never meet in one task the way they would in an outer join that
+    adaptive execution cannot split.
+    """
     inputs = Inputs(spark, folder)
     clicks = inputs.clicks.kept.select("item_id", "session_id")
     items = inputs.items.kept.select("item_id", "item_price")
-    parts = []
-    for how, tag in [("inner", "inner"), ("left", "left"), ("right", "right"), ("full", "full")]:
-        joined = clicks.join(items, ["item_id"], how)
-        parts.append(joined.select(F.lit(tag).alias("join_type"), "item_id", "session_id", "item_price"))
-    for how, tag in [("left_semi", "semi"), ("left_anti", "anti")]:
-        joined = clicks.join(items, ["item_id"], how)
-        parts.append(
-            joined.select(
-                F.lit(tag).alias("join_type"), "item_id", "session_id", F.lit(None).cast("double").alias("item_price")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    inner = clicks.join(items, ["item_id"], "inner")
+    left = clicks.join(items, ["item_id"], "left")
+    unclicked = items.join(clicks.select("item_id").distinct(), ["item_id"], "left_anti").select(
+        "item_id", F.lit(None).cast("string").alias("session_id"), "item_price"
+    )
+    no_price = F.lit(None).cast("double").alias("item_price")
+    parts = {
+        "inner": inner,
+        "left": left,
+        "right": inner.unionByName(unclicked),
+        "full": left.unionByName(unclicked),
+        "semi": clicks.join(items.select("item_id"), ["item_id"], "left_semi").select("item_id", "session_id", no_price),
+        "anti": clicks.join(items.select("item_id"), ["item_id"], "left_anti").select("item_id", "session_id", no_price),
+    }
+    out = None
+    for tag, df in parts.items():
+        tagged = df.select(F.lit(tag).alias("join_type"), "item_id", "session_id", "item_price")
+        out = tagged if out is None else out.unionByName(tagged)
     return out
 
 

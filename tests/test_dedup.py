@@ -71,3 +71,17 @@ def test_nan_price_counts_above_every_number(spark):
     )
     got = winners(items, ["item_id"], ["item_price", "product_type"]).first()
     assert got.item_price != got.item_price  # NaN
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from clickmill.operators.enrich import hot_keys, join_using, left_join_skew_safe
+
+    clicks = spark.createDataFrame(
+        [(f"S{i}", "HOT" if i % 3 else f"P{i % 7}") for i in range(300)] + [("S0", None)], "session_id string, item_id string"
+    )
+    items = spark.createDataFrame([("HOT", 1.0), ("P1", 2.0), ("P2", 3.0), ("UNUSED", 4.0)], "item_id string, item_price double")
+    hot = hot_keys(clicks, "item_id", 0.1)
+    assert hot == ["HOT"]
+    got = left_join_skew_safe(clicks, items, "item_id", hot).collect()
+    want = join_using(clicks, items, ["item_id"], "left").collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
