@@ -18,6 +18,7 @@ from clickmill.operators.funnel import orphan_items
 from clickmill.operators.history import latest_version, version_history
 from clickmill.operators.quality import duplicate_keys
 from clickmill.operators.quality import null_gate_report as gate_report
+from clickmill.plans import load
 from clickmill.plans.sql_base import stage_sql
 from clickmill.plans.steps import complete_clicks, complete_items
 from clickmill.plans.tables import Inputs
@@ -167,6 +168,65 @@ def catalog_price_outliers(spark: SparkSession, folder: str, k: float = 5.0) ->
     ).select("item_id", "department_name", "item_price", "med", "mad")
 
 
+def load_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows entering and leaving each stage of one load: the audit row a load keeps beside its tables.
+
+    One row per (table_name, step, stage).  The raw, keyed and sparse counts of
+    each input come from a single aggregate over it; the later stages are one
+    count each over the lazily built frames, which share their shuffles.
+    """
+    inputs = Inputs(spark, folder)
+    raw_c = inputs.raw_clicks
+    keyed_c = F.col("session_id").isNotNull() & F.col("item_id").isNotNull()
+    first_c = raw_c.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(keyed_c).alias("keyed"),
+        F.count_if(keyed_c & load.raw_sparse_condition(raw_c)).alias("sparse"),
+    )
+    raw_i = inputs.raw_items
+    keyed_i = F.col("item_id").isNotNull()
+    first_i = raw_i.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(keyed_i).alias("keyed"),
+        F.count_if(keyed_i & sparse_condition(raw_i.select(*ITEM_COLUMNS), ITEM_COLUMNS)).alias("sparse"),
+    )
+
+    def counted(df: DataFrame, table: str, step: int, stage: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(table).alias("table_name"), F.lit(step).alias("step"), F.lit(stage).alias("stage"), "n_rows"
+        )
+
+    def stacked(row: DataFrame, table: str) -> DataFrame:
+        parts = [
+            F.struct(F.lit(i + 1).alias("step"), F.lit(name).alias("stage"), F.col(name).alias("n_rows"))
+            for i, name in enumerate(["raw", "keyed", "sparse"])
+        ]
+        return row.select(F.lit(table).alias("table_name"), F.explode(F.array(*parts)).alias("s")).select(
+            "table_name", "s.step", "s.stage", "s.n_rows"
+        )
+
+    final = inputs.final()
+    parts = [
+        stacked(first_c, "click_log"),
+        counted(complete_clicks(spark, folder), "click_log", 4, "complete"),
+        counted(inputs.clicks.duplicates, "click_log", 5, "superseded"),
+        counted(inputs.clicks.kept, "click_log", 6, "clean"),
+        stacked(first_i, "item_catalog"),
+        counted(complete_items(spark, folder), "item_catalog", 4, "complete"),
+        counted(inputs.items.duplicates, "item_catalog", 5, "conflicting"),
+        counted(inputs.items.kept, "item_catalog", 6, "clean"),
+        counted(final, "final_table", 7, "final"),
+        counted(
+            inputs.clicks.kept.join(inputs.items.kept.select("item_id"), "item_id", "left_anti"),
+            "final_table", 8, "unmatched_item",
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("step", F.col("step").cast("int"))
+
+
 # Reference SQL (DuckDB) of the reports above.
 _TEXT_BAD = "({c} IS NULL OR {c} = '' OR contains({c}, 'null') OR contains({c}, 'NULL'))"
 _CLICK_TEXT = ["event_timestamp", "device_type", "session_id", "visitor_id", "item_id", "redirection_source"]
@@ -371,3 +431,20 @@ a AS (SELECT department_name, median(abs(item_price - med)) AS mad FROM d GROUP
 SELECT item_id, department_name, item_price, med, mad FROM d JOIN a USING (department_name)
 WHERE mad > 0 AND abs(item_price - med) > 5 * mad
 """)
+LOAD_STAGE_COUNTS_SQL = stage_sql("""
+SELECT 'click_log' AS table_name, 1 AS step, 'raw' AS stage, (SELECT count(*) FROM click_log) AS n_rows
+UNION ALL SELECT 'click_log', 2, 'keyed', (SELECT count(*) FROM keyed_clicks)
+UNION ALL SELECT 'click_log', 3, 'sparse', (SELECT count(*) FROM sparse_clicks)
+UNION ALL SELECT 'click_log', 4, 'complete', (SELECT count(*) FROM complete_clicks)
+UNION ALL SELECT 'click_log', 5, 'superseded', (SELECT count(*) FROM superseded_clicks)
+UNION ALL SELECT 'click_log', 6, 'clean', (SELECT count(*) FROM clean_clicks)
+UNION ALL SELECT 'item_catalog', 1, 'raw', (SELECT count(*) FROM item_catalog)
+UNION ALL SELECT 'item_catalog', 2, 'keyed', (SELECT count(*) FROM keyed_items)
+UNION ALL SELECT 'item_catalog', 3, 'sparse', (SELECT count(*) FROM sparse_items)
+UNION ALL SELECT 'item_catalog', 4, 'complete', (SELECT count(*) FROM complete_items)
+UNION ALL SELECT 'item_catalog', 5, 'conflicting', (SELECT count(*) FROM conflicting_items)
+UNION ALL SELECT 'item_catalog', 6, 'clean', (SELECT count(*) FROM clean_items)
+UNION ALL SELECT 'final_table', 7, 'final', (SELECT count(*) FROM final_rows)
+UNION ALL SELECT 'final_table', 8, 'unmatched_item',
+  (SELECT count(*) FROM clean_clicks WHERE item_id NOT IN (SELECT item_id FROM clean_items))
+""")

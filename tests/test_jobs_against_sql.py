@@ -51,6 +51,7 @@ CASES = [
     (reports.item_latest_version, reports.ITEM_LATEST_VERSION_SQL),
     (reports.item_version_history, reports.ITEM_VERSION_HISTORY_SQL),
     (reports.catalog_price_outliers, reports.CATALOG_PRICE_OUTLIERS_SQL),
+    (reports.load_stage_counts, reports.LOAD_STAGE_COUNTS_SQL),
     (dashboards.daily_click_summary, dashboards.DAILY_CLICK_SUMMARY_SQL),
     (dashboards.department_daily_orders, dashboards.DEPARTMENT_DAILY_ORDERS_SQL),
     (dashboards.vendor_funnel, dashboards.VENDOR_FUNNEL_SQL),
