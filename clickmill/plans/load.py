@@ -20,7 +20,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from clickmill.operators.cleanse import (
     lowercase_column,
     split_sparse,
 )
-from clickmill.operators.dedup import keep_one_per_key
+from clickmill.operators.dedup import keep_one_per_key, rows_not_in, winners
 from clickmill.operators.enrich import (
     HOT_SHARE,
     derive_event_date,
@@ -233,32 +232,34 @@ def run_load(
     empty), then ``final_table`` only if the null gate (all columns) and the
     duplicate gate (session_id, item_id) pass.  ``load_ts`` defaults to one reading
     of the clock.  Every write is an overwrite, so a rerun after a stop leaves the
-    same five tables.
+    same five tables.  Intermediate tables go to a fresh folder under
+    ``spark.checkpoint.dir``.
     """
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
     raw_clicks = read_clicks(spark, click_path, fmt)
     raw_items = read_items(spark, item_path, fmt)
     contract = read_table_contract(spark, contract_path) if contract_path else FINAL_CONTRACT
+    work = work_folder(spark, "load")
 
     clicks = clean_clicks(raw_clicks)
     items = clean_items(raw_items)
-    cached = [clicks.distinct, clicks.kept, items.kept]
-    for df in cached:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sink.overwrite(clicks.sparse, CLICK_NULL_TABLE)
-        sink.overwrite(clicks.duplicates, CLICK_DUPLICATE_TABLE)
-        sink.overwrite(items.sparse, ITEM_NULL_TABLE)
-        sink.overwrite(items.duplicates, ITEM_DUPLICATE_TABLE)
-        clicks.distinct.unpersist()
-
-        hot = hot_keys(clicks.kept, JOIN_KEY, hot_share)
-        rows = final_rows(clicks.kept, items.kept, load_ts, contract, hot)
-        staged = stage(rows, work_folder(spark, "final-staged"))
-        assert_no_nulls(staged, table_name=FINAL_TABLE)
-        assert_unique(staged, FINAL_KEYS, table_name=FINAL_TABLE)
-        sink.overwrite(conform_to_contract(staged, contract, enforce_not_null=True), FINAL_TABLE)
-    finally:
-        for df in cached:
-            df.unpersist()
-    return sink.read(spark, FINAL_TABLE)
+    # The distinct cleaned rows and the winners feed several outputs; they are
+    # written once to the shared work folder, which cuts their lineage and
+    # survives the loss of the executors that computed them.
+    click_rows = stage(clicks.distinct, f"{work}/click_rows")
+    click_winners = stage(winners(click_rows, CLICK_KEYS, CLICK_WINNER_ORDER), f"{work}/click_winners")
+    item_rows = stage(items.distinct, f"{work}/item_rows")
+    item_winners = stage(winners(item_rows, ITEM_KEYS, ITEM_WINNER_ORDER), f"{work}/item_winners")
+
+    sink.overwrite(clicks.sparse, CLICK_NULL_TABLE)
+    sink.overwrite(rows_not_in(click_rows, click_winners), CLICK_DUPLICATE_TABLE)
+    sink.overwrite(items.sparse, ITEM_NULL_TABLE)
+    sink.overwrite(rows_not_in(item_rows, item_winners), ITEM_DUPLICATE_TABLE)
+
+    hot = hot_keys(click_winners, JOIN_KEY, hot_share)
+    rows = final_rows(click_winners, item_winners, load_ts, contract, hot)
+    staged = stage(rows, f"{work}/final")
+    assert_no_nulls(staged, table_name=FINAL_TABLE)
+    assert_unique(staged, FINAL_KEYS, table_name=FINAL_TABLE)
+    sink.overwrite(conform_to_contract(staged, contract, enforce_not_null=True), FINAL_TABLE)
+    return conform_to_contract(sink.read(spark, FINAL_TABLE), contract, enforce_not_null=False)
