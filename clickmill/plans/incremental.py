@@ -97,12 +97,18 @@ def merge_increment(
 
 
 def write_version(df: DataFrame, path: str, gate: bool = True) -> DataFrame:
-    """Gate the rows, write them as a new table version, and read the version back."""
-    if gate:
-        assert_no_nulls(df, table_name=FINAL_TABLE)
-        assert_unique(df, FINAL_KEYS, table_name=FINAL_TABLE)
+    """Write rows as a new table version, gate the written files, and return the version.
+
+    The rows are computed once, by the write; the gates then read the written
+    files.  A version that fails a gate raises and is never handed out, so the
+    previous version stays the current one.
+    """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    if gate:
+        assert_no_nulls(written, table_name=FINAL_TABLE)
+        assert_unique(written, FINAL_KEYS, table_name=FINAL_TABLE)
+    return written
 
 
 def final_table_incremental_merge(
