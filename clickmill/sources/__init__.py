@@ -1,6 +1,6 @@
 """Readers of the landed files and sinks of the load's tables."""
 
-from clickmill.sources.readers import read_by_format, read_declared, read_table_contract
+from clickmill.sources.readers import read_by_format, read_csv_inferred, read_declared, read_table_contract
 from clickmill.sources.sinks import JdbcSink, ParquetSink, TableSink
 
 __all__ = [
@@ -8,6 +8,7 @@ __all__ = [
     "ParquetSink",
     "TableSink",
     "read_by_format",
+    "read_csv_inferred",
     "read_declared",
     "read_table_contract",
 ]

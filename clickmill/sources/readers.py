@@ -47,7 +47,7 @@ def _load(spark: SparkSession, path: str | Sequence[str], fmt: str, options: dic
         # Every column as text, named from the header; cast by name afterwards.
         reader = (
             reader.option("header", "true")
-            .option("inferSchema", "false")
+            .option("inferSchema", options.get("inferSchema", "false"))
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
         )
@@ -146,6 +146,23 @@ def read_by_format(
     return read_declared(spark, path, schema, required or schema.fieldNames(), fmt=fmt, options=options)
 
 
+def read_csv_inferred(
+    spark: SparkSession, path: str | Sequence[str], required: Sequence[str] = (), options: dict[str, str] | None = None
+) -> DataFrame:
+    """Read CSV with a header and types inferred from the data.
+
+    Inference costs one extra pass over the files and can change values
+    (``007`` becomes 7); the load itself reads with declared types instead.
+    Errors are classified as in :func:`read_by_format`.
+    """
+    opts = {"inferSchema": "true", **(options or {})}
+    raw = _load(spark, path, "csv", opts)
+    require_columns(raw, required, what=str(path))
+    df = spread_small_input(raw)
+    require_rows(df, what=str(path))
+    return df
+
+
 def read_table_contract(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
     """Load the output contract as ``[(column_name, data_type, nullable), ...]`` in position order.
 
