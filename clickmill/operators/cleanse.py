@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmill.functions import is_missing, missing_count, parse_click_time, timestamp_literal
+from clickmill.functions import missing_count, parse_click_time, timestamp_literal
 from clickmill.schemas import SPARSE_SHARE
 
 _MISSING = "__missing_cells"

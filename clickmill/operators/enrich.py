@@ -28,16 +28,15 @@ JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti")
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Values of ``key`` holding at least ``share`` of the rows.
 
-    One aggregate with map-side combining; at most ``1 / share`` values can
+    One aggregate with map-side combining; the total is the sum of the per-key
+    counts, taken as a scalar subquery.  At most ``1 / share`` values can
     qualify, so the collected list has a proven bound.
     """
-    counts = df.groupBy(key).count()
-    total = df.count()
-    if total == 0:
-        return []
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
     bound = int(1 / share) + 1
     rows = (
-        counts.filter((F.col("count") >= F.lit(share * total)) & F.col(key).isNotNull())
+        counts.filter((F.col("n") >= F.lit(share) * total) & F.col(key).isNotNull())
         .select(key)
         .limit(bound)
         .collect()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmill.functions import is_missing, missing_count, parse_click_time, utc_date
+from clickmill.functions import is_missing, parse_click_time, utc_date
 from clickmill.functions.cells import MISSING_WORDS
 from clickmill.operators.cleanse import sparse_condition
 
@@ -145,8 +145,3 @@ def vendor_name_conflicts(raw_items: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("vendor_name")).alias("names"), F.sum("n").cast("bigint").alias("n_rows"))
         .filter(F.size("names") >= 2)
     )
-
-
-def count_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Append ``n_missing``, the number of missing cells among ``columns``."""
-    return df.withColumn("n_missing", missing_count(df, columns))
