@@ -1,3 +1,5 @@
+"""Approximations and models, checked against exact answers and held-out rows."""
+
 import math
 
 from pyspark.sql import functions as F

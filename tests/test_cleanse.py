@@ -1,3 +1,5 @@
+"""Cleansing operators on click and catalogue rows made up for the tests."""
+
 import datetime as dt
 
 from clickmill.operators.cleanse import drop_null_keys, fill_defaults, lowercase_column, remove_incomplete_rows, split_sparse

@@ -1,3 +1,5 @@
+"""Winner and loser selection on rows made up for the tests."""
+
 import datetime as dt
 
 from clickmill.operators.dedup import keep_one_per_key, rows_not_in, winners

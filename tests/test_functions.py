@@ -1,3 +1,5 @@
+"""Column expressions on values made up for the tests."""
+
 import datetime as dt
 
 import pytest

@@ -1,3 +1,5 @@
+"""Graph operators on small graphs made up for the tests, checked by brute force."""
+
 import numpy as np
 
 from clickmill.operators.graph import connected_components, pagerank

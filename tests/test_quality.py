@@ -1,3 +1,5 @@
+"""Contract and gates on final-table rows made up for the tests."""
+
 import datetime as dt
 
 import pytest

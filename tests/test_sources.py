@@ -1,3 +1,5 @@
+"""Readers and sinks on small files and tables made up for the tests."""
+
 import datetime as dt
 
 import pytest
