@@ -123,10 +123,10 @@ def read_declared(
     """
     raw = _load(spark, path, fmt, options or {})
     require_columns(raw, required, what=str(path))
-    df = spread_small_input(bind_to_schema(raw, schema))
+    df = bind_to_schema(raw, schema)
     if check_rows:
         require_rows(df, what=str(path))
-    return df
+    return spread_small_input(df)
 
 
 def read_by_format(
@@ -158,9 +158,8 @@ def read_csv_inferred(
     opts = {"inferSchema": "true", **(options or {})}
     raw = _load(spark, path, "csv", opts)
     require_columns(raw, required, what=str(path))
-    df = spread_small_input(raw)
-    require_rows(df, what=str(path))
-    return df
+    require_rows(raw, what=str(path))
+    return spread_small_input(raw)
 
 
 def read_table_contract(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
@@ -169,8 +168,10 @@ def read_table_contract(spark: SparkSession, path: str) -> list[tuple[str, str,
     The contract is a fixed, small table (one row per output column); its size is
     checked before it is brought to the driver.
     """
-    df = read_declared(spark, path, TABLE_CONTRACT_SCHEMA, TABLE_CONTRACT_SCHEMA.fieldNames())
+    df = read_declared(spark, path, TABLE_CONTRACT_SCHEMA, TABLE_CONTRACT_SCHEMA.fieldNames(), check_rows=False)
     rows = df.orderBy("position").limit(MAX_CONTRACT_COLUMNS + 1).collect()
+    if not rows:
+        raise errors.EmptyInputError(f"{path} holds no rows")
     if len(rows) > MAX_CONTRACT_COLUMNS:
         raise errors.ReaderError(f"table contract has more than {MAX_CONTRACT_COLUMNS} columns")
     return [(r["column_name"], r["data_type"], bool(r["nullable"])) for r in rows]
