@@ -12,27 +12,71 @@ from pyspark.sql import functions as F
 
 # Safety stop for iterations; each loop also stops as soon as it converges.
 MAX_ROUNDS = 200
+# Sessions with more distinct items than this never have their item pairs listed.
+LARGE_SESSION_ITEMS = 1000
 
 
-def co_view_pairs(session_items: DataFrame, min_sessions: int = 2) -> DataFrame:
+def co_view_pairs(
+    session_items: DataFrame, min_sessions: int = 2, large_session: int = LARGE_SESSION_ITEMS
+) -> DataFrame:
     """Unordered item pairs seen in the same session, shared by at least ``min_sessions`` sessions.
 
-    ``session_items`` holds (session_id, item_id).  A pair can only reach the
-    threshold if both items do, so items seen in fewer sessions are removed
-    before the self-join on session_id; pair counts are then a map-side
-    combined aggregate.  Pairs per session grow with the square of the
-    session's distinct items; AQE splits an oversized session partition of the
-    join across tasks.
+    ``session_items`` holds (session_id, item_id).  Items seen in fewer than
+    ``min_sessions`` sessions cannot be in a reported pair and are removed
+    first.  Pairs are enumerated only inside sessions of at most
+    ``large_session`` items, so no session contributes more than
+    ``large_session ** 2 / 2`` pairs.  Larger sessions never have their pairs
+    listed: they add to the counts of pairs already found through membership
+    joins, and pairs that meet only in large sessions (at least two of them,
+    so every such pair is reported) come from the items two large sessions
+    have in common.  The counts are exact.
     """
     pairs_in = session_items.select("session_id", "item_id").distinct()
     frequent = pairs_in.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_sessions)
-    kept = pairs_in.join(frequent.select("item_id"), "item_id", "left_semi")
-    a = kept.select("session_id", F.col("item_id").alias("item_a"))
-    b = kept.select("session_id", F.col("item_id").alias("item_b"))
-    pairs = a.join(b, "session_id").filter(F.col("item_a") < F.col("item_b"))
+    # Materialised once: the size check and the pair counts both read it.
+    kept = pairs_in.join(frequent.select("item_id"), "item_id", "left_semi").checkpoint()
+    sizes = kept.groupBy("session_id").agg(F.count(F.lit(1)).alias("size"))
+
+    def within(rows: DataFrame, group: list[str]) -> DataFrame:
+        a = rows.select(*group, F.col("item_id").alias("item_a"))
+        b = rows.select(*group, F.col("item_id").alias("item_b"))
+        return a.join(b, group).filter(F.col("item_a") < F.col("item_b"))
+
+    def counted_within(rows: DataFrame) -> DataFrame:
+        return within(rows, ["session_id"]).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("in_small"))
+
+    if sizes.filter(F.col("size") > large_session).isEmpty():
+        # No large session: pairs of all sessions are listed and counted directly.
+        return counted_within(kept).select("item_a", "item_b", F.col("in_small").alias("sessions")).filter(
+            F.col("sessions") >= min_sessions
+        )
+    sized = kept.join(sizes, "session_id")
+    small = sized.filter(F.col("size") <= large_session).select("session_id", "item_id")
+    large = sized.filter(F.col("size") > large_session).select("session_id", "item_id")
+
+    def large_count(pairs: DataFrame) -> DataFrame:
+        """Per (item_a, item_b): the number of large sessions holding both."""
+        in_a = large.select("session_id", F.col("item_id").alias("item_a"))
+        in_b = large.select("session_id", F.col("item_id").alias("item_b"))
+        both = pairs.select("item_a", "item_b").join(in_a, "item_a").join(in_b, ["session_id", "item_b"])
+        return both.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("in_large"))
+
+    seen_small = counted_within(small)
+    from_small = seen_small.join(large_count(seen_small), ["item_a", "item_b"], "left").select(
+        "item_a", "item_b", (F.col("in_small") + F.coalesce("in_large", F.lit(0))).alias("sessions")
+    )
+    # Pairs never together in a small session: items shared by two large sessions.
+    x = large.select(F.col("session_id").alias("s1"), "item_id")
+    y = large.select(F.col("session_id").alias("s2"), "item_id")
+    shared = x.join(y, "item_id").filter(F.col("s1") < F.col("s2"))
+    only_large = (
+        within(shared, ["s1", "s2"]).select("item_a", "item_b").distinct()
+        .join(seen_small.select("item_a", "item_b"), ["item_a", "item_b"], "left_anti")
+    )
+    from_large = large_count(only_large).select("item_a", "item_b", F.col("in_large").alias("sessions"))
     return (
-        pairs.groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("sessions"))
+        from_small.unionByName(from_large)
+        .withColumn("sessions", F.col("sessions").cast("bigint"))
         .filter(F.col("sessions") >= min_sessions)
     )
 

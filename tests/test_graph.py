@@ -50,3 +50,34 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for node in nodes:
         assert abs(got[node] - r[idx[node]]) / r[idx[node]] < 1e-4
+
+
+def _brute_pairs(rows, min_sessions=2):
+    by_session = {}
+    for s, i in rows:
+        by_session.setdefault(s, set()).add(i)
+    counts = {}
+    for items in by_session.values():
+        for a in items:
+            for b in items:
+                if a < b:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    return {p: c for p, c in counts.items() if c >= min_sessions}
+
+
+def test_co_view_pairs_exact_with_large_sessions(spark):
+    import random
+
+    from clickmill.operators.graph import co_view_pairs
+
+    rng = random.Random(5)
+    rows = []
+    for s in range(40):
+        size = rng.choice([1, 2, 3, 4, 12, 15])  # made-up sessions; some exceed the small limit below
+        rows += [(f"s{s}", f"i{rng.randrange(30)}") for _ in range(size)]
+    rows += [("big1", f"i{k}") for k in range(20)] + [("big2", f"i{k}") for k in range(10, 30)]
+    df = spark.createDataFrame(rows, "session_id string, item_id string")
+    expected = _brute_pairs(rows)
+    for limit in (2, 5, 1000):
+        got = {(r.item_a, r.item_b): r.sessions for r in co_view_pairs(df, 2, limit).collect()}
+        assert got == expected, limit
