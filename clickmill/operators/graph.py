@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.sources.workspace import ensure_checkpoint_dir
+
 # Safety stop for iterations; each loop also stops as soon as it converges.
 MAX_ROUNDS = 200
 # Sessions with more distinct items than this never have their item pairs listed.
@@ -31,6 +33,7 @@ def co_view_pairs(
     so every such pair is reported) come from the items two large sessions
     have in common.  The counts are exact.
     """
+    ensure_checkpoint_dir(session_items.sparkSession)
     pairs_in = session_items.select("session_id", "item_id").distinct()
     frequent = pairs_in.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_sessions)
     # Materialised once: the size check and the pair counts both read it.
@@ -88,6 +91,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     (each node adopts its label's label) so long chains collapse in a
     logarithmic number of rounds.  Stops when no label changes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     )
@@ -125,6 +129,7 @@ def pagerank(
     ranks sum to 1.  Iterates until the largest relative change of a rank is
     below ``tol``.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()

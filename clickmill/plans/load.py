@@ -16,7 +16,6 @@ table, so a failed gate leaves the previous final table in place.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -70,6 +69,7 @@ from clickmill.schemas import (
 )
 from clickmill.sources.readers import read_declared, read_table_contract
 from clickmill.sources.sinks import TableSink
+from clickmill.sources.workspace import work_folder
 
 
 @dataclass
@@ -197,18 +197,6 @@ def landing_watermark(*frames: DataFrame) -> dt.datetime:
     return dt.datetime.fromtimestamp(latest, dt.timezone.utc)
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for this run under the session's ``spark.checkpoint.dir``.
-
-    The checkpoint folder is the cluster's shared storage for intermediate
-    tables; machine-local temporary folders are not used.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise errors.LoadError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-    return f"{base.rstrip('/')}/clickmill/{name}-{uuid.uuid4().hex}"
-
-
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet at ``path`` and read them back, cutting the lineage."""
     df.write.mode("overwrite").parquet(path)
