@@ -26,3 +26,28 @@ def test_building_the_plan_runs_no_job(spark, sf001):
     inputs.items.kept
     after = len(tracker.getJobIdsForGroup(None))
     assert before == after
+
+
+def test_winners_use_partial_aggregation_not_a_window(spark, sf001):
+    kept = Inputs(spark, sf001).clicks.kept
+    plan = _plan(kept)
+    assert "Window" not in plan
+    assert "partial_max" in plan
+
+
+def test_key_filters_reach_the_scan(spark, sf001):
+    kept = Inputs(spark, sf001).clicks.kept
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(session_id), IsNotNull(item_id)]" in plan
+
+
+def test_hot_items_use_a_bounded_broadcast(spark, sf001):
+    from clickmill.operators.enrich import hot_keys, left_join_skew_safe
+
+    inputs = Inputs(spark, sf001)
+    clicks, items = inputs.clicks.kept, inputs.items.kept
+    hot = hot_keys(clicks, "item_id", 0.01)
+    assert 0 < len(hot) <= 100
+    joined = left_join_skew_safe(clicks, items, "item_id", hot)
+    plan = _plan(joined)
+    assert "BroadcastHashJoin" in plan and "Union" in plan
