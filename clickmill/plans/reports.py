@@ -77,11 +77,11 @@ def reject_reasons(raw: DataFrame, winners: DataFrame) -> DataFrame:
     )
     marked = winners.withColumn("__winner", F.lit(True))
     joined = candidates.join(marked, null_safe_equal_on(candidates, marked, CLICK_COLUMNS), "left")
-    judged = joined.select(
+    labelled = joined.select(
         *restore,
         F.when(marked["__winner"], F.lit(REASON_KEPT)).otherwise(F.lit(REASON_SUPERSEDED)).alias("reason"),
     )
-    return dropped.unionByName(judged)
+    return dropped.unionByName(labelled)
 
 
 def reject_reason_log(spark: SparkSession, folder: str) -> DataFrame:
