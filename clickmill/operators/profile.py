@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,3 +145,26 @@ def vendor_name_conflicts(raw_items: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("vendor_name")).alias("names"), F.sum("n").cast("bigint").alias("n_rows"))
         .filter(F.size("names") >= 2)
     )
+
+
+def group_median(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``group``; an even count gives the mean of the two middle values.
+
+    Values are first counted per (group, value) with map-side combining; a
+    running count over each group's distinct values, sorted with spilling,
+    then finds the middle positions.  No group's values are held in memory
+    at once.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(group)
+    ranked = counts.select(
+        group, value, F.sum("c").over(running).alias("upto"), F.sum("c").over(whole).alias("n")
+    )
+    lo = F.floor((F.col("n") - 1) / 2)
+    hi = F.floor(F.col("n") / 2)
+    middle = ranked.groupBy(group).agg(
+        F.min(F.when(F.col("upto") > lo, F.col(value))).alias("lo_value"),
+        F.min(F.when(F.col("upto") > hi, F.col(value))).alias("hi_value"),
+    )
+    return middle.select(group, ((F.col("lo_value") + F.col("hi_value")) / 2).alias(name))

@@ -157,11 +157,9 @@ def item_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_price_outliers(spark: SparkSession, folder: str, k: float = 5.0) -> DataFrame:
     """Clean items whose price is more than ``k`` median absolute deviations from the department median."""
     items = Inputs(spark, folder).items.kept.filter(F.col("item_price") >= 0)
-    med = items.groupBy("department_name").agg(F.percentile("item_price", 0.5).alias("med"))
-    with_med = items.join(med, "department_name")
-    mad = with_med.groupBy("department_name").agg(
-        F.percentile(F.abs(F.col("item_price") - F.col("med")), 0.5).alias("mad")
-    )
+    med = profile.group_median(items, "department_name", "item_price", "med")
+    with_med = items.join(med, "department_name").withColumn("dev", F.abs(F.col("item_price") - F.col("med")))
+    mad = profile.group_median(with_med, "department_name", "dev", "mad")
     scored = with_med.join(mad, "department_name")
     return scored.filter(
         (F.col("mad") > 0) & (F.abs(F.col("item_price") - F.col("med")) > F.lit(k) * F.col("mad"))

@@ -84,3 +84,17 @@ def test_lowercase_keeps_spaces_and_unicode(spark):
 
 def test_schema_is_declared(spark):
     assert [f.name for f in CLICK_LOG_SCHEMA.fields][:9] == CLICK_COLUMNS
+
+
+def test_group_median_matches_statistics(spark):
+    import random
+    import statistics
+
+    from clickmill.operators.profile import group_median
+
+    rng = random.Random(3)
+    rows = [(g, float(rng.randrange(50))) for g in "abc" for _ in range(rng.randrange(1, 40))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in group_median(df, "g", "v").collect()}
+    for g in "abc":
+        assert got[g] == statistics.median([v for k, v in rows if k == g])
