@@ -38,11 +38,20 @@ def _classify(exc: Exception, path: str, fmt: str) -> errors.LoadError:
     return errors.ReaderError(f"cannot read {fmt} input {path}: {text.splitlines()[0] if text else exc!r}")
 
 
-def _load(spark: SparkSession, path: str | Sequence[str], fmt: str, options: dict[str, str]) -> DataFrame:
+def _load(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    fmt: str,
+    options: dict[str, str],
+    schema: T.StructType | None = None,
+) -> DataFrame:
     paths = [path] if isinstance(path, str) else list(path)
     if not paths or any(p == "" for p in paths):
         raise errors.EmptyPathError("input path is empty")
     reader = spark.read.format(fmt).options(**options)
+    if fmt == "json" and schema is not None:
+        # JSON binds fields by name; declaring the schema avoids a full pass to infer it.
+        reader = reader.schema(schema)
     if fmt == "csv":
         # Every column as text, named from the header; cast by name afterwards.
         reader = (
@@ -121,7 +130,7 @@ def read_declared(
     columns that are absent fail as well, since the output has the declared
     schema.  The emptiness check runs one small job that stops at the first row.
     """
-    raw = _load(spark, path, fmt, options or {})
+    raw = _load(spark, path, fmt, options or {}, schema)
     require_columns(raw, required, what=str(path))
     df = bind_to_schema(raw, schema)
     if check_rows:
@@ -139,9 +148,11 @@ def read_by_format(
 ) -> DataFrame:
     """Read files of any Spark format by name into the declared typed rows.
 
-    CSV is read with a header and every column as text; JSON lines, Parquet and
-    ORC bind by column name.  Empty path, missing path, unknown format and no
-    rows each raise a distinct error.
+    CSV is read with a header and every column as text; JSON lines are read
+    with the declared schema (no inference pass); Parquet and ORC bind by
+    column name.  Empty path, missing path, unknown format and no rows each
+    raise a distinct error.  A JSON field absent from every record reads as
+    NULL rather than failing, since JSON files carry no column list.
     """
     return read_declared(spark, path, schema, required or schema.fieldNames(), fmt=fmt, options=options)
 
