@@ -146,6 +146,26 @@ def assert_unique(df: DataFrame, keys: Sequence[str], table_name: str = "table")
         raise errors.DuplicateKeysError(f"duplicate keys in {table_name}, e.g. {[tuple(r)[:-1] for r in sample]}")
 
 
+def assert_gates(df: DataFrame, keys: Sequence[str], table_name: str = "table") -> None:
+    """Run the null gate and the duplicate gate in one aggregate over ``df``.
+
+    The per-column null-like counts and the number of distinct keys come from
+    a single pass; a key occurs twice exactly when the row count exceeds the
+    distinct key count (key columns are covered by the null gate).
+    """
+    cols = list(df.columns)
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_distinct(*[F.col(k) for k in keys]).alias("n_keys")]
+    aggs += [F.count_if(is_null_like(df, c)).alias(f"bad_{i}") for i, c in enumerate(cols)]
+    row = df.agg(*aggs).first()
+    bad = [(c, row[f"bad_{i}"]) for i, c in enumerate(cols) if row[f"bad_{i}"]]
+    if bad:
+        raise errors.NullValuesError(f"null-like values in {table_name}: {bad}")
+    if row["n_rows"] != row["n_keys"]:
+        raise errors.DuplicateKeysError(
+            f"duplicate keys in {table_name}: {row['n_rows']} rows but {row['n_keys']} distinct keys"
+        )
+
+
 def rows_and_columns_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """One row per (table, required column): ``present`` and the table's ``n_rows``.
 

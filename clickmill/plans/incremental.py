@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import timestamp_literal, whole_seconds
 from clickmill.operators.dedup import winners
-from clickmill.operators.quality import assert_no_nulls, assert_unique, conform_to_contract
+from clickmill.operators.quality import assert_gates, conform_to_contract
 from clickmill.plans import load
 from clickmill.plans.sql_base import stage_sql, stages_over
 from clickmill.plans.tables import Inputs
@@ -106,8 +106,7 @@ def write_version(df: DataFrame, path: str, gate: bool = True) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     written = df.sparkSession.read.parquet(path)
     if gate:
-        assert_no_nulls(written, table_name=FINAL_TABLE)
-        assert_unique(written, FINAL_KEYS, table_name=FINAL_TABLE)
+        assert_gates(written, FINAL_KEYS, table_name=FINAL_TABLE)
     return written
 
 
@@ -172,8 +171,7 @@ def reprocess_days(
     partitions are not touched.  Returns the table's rows of those days.
     """
     chosen = load.stage(rows.filter(F.col("event_d").isin(list(days))), load.work_folder(spark, "reprocess"))
-    assert_no_nulls(chosen, table_name=table)
-    assert_unique(chosen, FINAL_KEYS, table_name=table)
+    assert_gates(chosen, FINAL_KEYS, table_name=table)
     columns = [c for c in rows.columns if c != "event_d"]
     view = f"__reprocess_{abs(hash(table))}"
     chosen.createOrReplaceTempView(view)

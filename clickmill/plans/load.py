@@ -40,11 +40,7 @@ from clickmill.operators.enrich import (
     left_join_skew_safe,
     stamp_load_time,
 )
-from clickmill.operators.quality import (
-    assert_no_nulls,
-    assert_unique,
-    conform_to_contract,
-)
+from clickmill.operators.quality import assert_gates, conform_to_contract
 from clickmill.schemas import (
     CLICK_COLUMNS,
     CLICK_DEFAULTS,
@@ -247,7 +243,6 @@ def run_load(
     hot = hot_keys(click_winners, JOIN_KEY, hot_share)
     rows = final_rows(click_winners, item_winners, load_ts, contract, hot)
     staged = stage(rows, f"{work}/final")
-    assert_no_nulls(staged, table_name=FINAL_TABLE)
-    assert_unique(staged, FINAL_KEYS, table_name=FINAL_TABLE)
+    assert_gates(staged, FINAL_KEYS, table_name=FINAL_TABLE)
     sink.overwrite(conform_to_contract(staged, contract, enforce_not_null=True), FINAL_TABLE)
     return conform_to_contract(sink.read(spark, FINAL_TABLE), contract, enforce_not_null=False)

@@ -22,12 +22,7 @@ from clickmill.operators.cleanse import (
     split_sparse,
 )
 from clickmill.operators.enrich import derive_event_date, join_using
-from clickmill.operators.quality import (
-    assert_no_nulls,
-    assert_unique,
-    conform_to_contract,
-    rows_and_columns_report,
-)
+from clickmill.operators.quality import assert_gates, conform_to_contract, rows_and_columns_report
 from clickmill.plans import load
 from clickmill.plans.sql_base import stage_sql
 from clickmill.plans.tables import Inputs
@@ -268,8 +263,7 @@ def _gated_final(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """Final rows staged once in the work folder, gated, then marked with the contract's not-null columns."""
     rows = load.final_rows(inputs.clicks.kept, inputs.items.kept, inputs.load_time, inputs.contract)
     staged = load.stage(rows, load.work_folder(spark, name))
-    assert_no_nulls(staged, table_name=FINAL_TABLE)
-    assert_unique(staged, FINAL_KEYS, table_name=FINAL_TABLE)
+    assert_gates(staged, FINAL_KEYS, table_name=FINAL_TABLE)
     return conform_to_contract(staged, inputs.contract, enforce_not_null=True)
 
 

@@ -76,3 +76,14 @@ def test_rows_and_columns_report(spark):
     df = spark.createDataFrame([(1, "a")], "id int, Name string")
     rows = rows_and_columns_report({"t": (df, ["id", "name"])}).collect()
     assert sorted((r.column_name, r.present, r.n_rows) for r in rows) == [("id", True, 1), ("name", False, 1)]
+
+
+def test_combined_gates(spark):
+    from clickmill.operators.quality import assert_gates
+
+    clean = spark.createDataFrame([joined(), joined(item="P2")], JOINED_DDL)
+    assert_gates(clean, ["session_id", "item_id"])
+    with pytest.raises(errors.DuplicateKeysError):
+        assert_gates(spark.createDataFrame([joined(), joined()], JOINED_DDL), ["session_id", "item_id"])
+    with pytest.raises(errors.NullValuesError):
+        assert_gates(spark.createDataFrame([joined(visitor="")], JOINED_DDL), ["session_id", "item_id"])
