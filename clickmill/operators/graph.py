@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.sources.workspace import ensure_checkpoint_dir
+from clickmill.sources.workspace import ensure_checkpoint_dir, stage_parquet
 
 # Safety stop for iterations; each loop also stops as soon as it converges.
 MAX_ROUNDS = 200
@@ -36,8 +36,8 @@ def co_view_pairs(
     ensure_checkpoint_dir(session_items.sparkSession)
     pairs_in = session_items.select("session_id", "item_id").distinct()
     frequent = pairs_in.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_sessions)
-    # Materialised once: the size check and the pair counts both read it.
-    kept = pairs_in.join(frequent.select("item_id"), "item_id", "left_semi").checkpoint()
+    # Written once to the work folder: the size check and the pair counts both read it.
+    kept = stage_parquet(pairs_in.join(frequent.select("item_id"), "item_id", "left_semi"), "session-items")
     sizes = kept.groupBy("session_id").agg(F.count(F.lit(1)).alias("size"))
 
     def within(rows: DataFrame, group: list[str]) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from clickmill.operators import approx, funnel
+from clickmill.operators.sequence import item_transitions
 from clickmill.plans.steps import complete_clicks
 from clickmill.plans.sql_base import stage_sql
 from clickmill.plans.tables import Inputs
@@ -123,17 +123,13 @@ def session_item_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_item_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """How often viewers move from one item to a different next item within a session."""
-    clicks = _timed_complete_clicks(spark, folder)
-    w = Window.partitionBy("session_id").orderBy(
-        F.col("event_timestamp").asc(), F.col("id").asc_nulls_first(), F.col("item_id").asc()
-    )
-    pairs = clicks.select(
-        "session_id", F.col("item_id").alias("from_item"), F.lead("item_id").over(w).alias("to_item")
-    ).filter(F.col("to_item").isNotNull() & (F.col("from_item") != F.col("to_item")))
-    return pairs.groupBy("from_item", "to_item").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions")
-    )
+    """How often viewers move from one item to a different next item within a session.
+
+    Ordinary sessions are ordered with a window; a session longer than
+    :data:`~clickmill.operators.sequence.LARGE_SESSION_ROWS` rows is ordered by a
+    global sort so it is split across tasks.
+    """
+    return item_transitions(_timed_complete_clicks(spark, folder))
 
 
 # Reference SQL (DuckDB) of the reports above.

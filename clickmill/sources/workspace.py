@@ -30,3 +30,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
     tables; machine-local temporary folders are not used.
     """
     return f"{checkpoint_base(spark)}/clickmill/{name}-{uuid.uuid4().hex}"
+
+
+def stage_parquet(df, name: str):
+    """Write rows once as Parquet in a fresh work folder and read them back, cutting the lineage."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
