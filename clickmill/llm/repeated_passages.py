@@ -7,12 +7,14 @@ offset.  Therefore:
 
 1.  Every document's blocks are indexed, and every rolling window of a block's
     length is probed against the index.  Both sides stand for themselves by an
-    anchor, the eight-word run with the smallest hash inside the window.
-    Neighbouring windows share their anchor, which makes a tenth of the probes.
+    anchor, the smallest hash of an eight-word run inside the window.
+    Neighbouring windows share their anchor, which leaves a tenth of the probes.
 2.  Around the hits, whole ``window``-word runs are compared by hash with the
     smallest document that holds them.
 3.  Runs that an earlier document holds are extended to maximal repeats by
     joining those that touch, and cut out.
+
+Equal texts are looked up once, for the first document that has them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,49 +33,45 @@ WINDOW = 50
 ANCHOR = 8
 
 
-def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and places of the anchors of all rolling blocks, and which of them stand for an indexed block."""
+def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of each rolling block of half a window, for a text with these word hashes."""
     block = (window + 1) // 2
-    width = min(ANCHOR, block)
-    runs = window_hashes(hashes, width)
-    if len(hashes) < window:
-        return runs[:0], np.empty(0, np.int64), np.empty(0, bool)
-    views = sliding_window_view(runs, block - width + 1)
-    places = views.argmin(axis=1) + np.arange(len(views))
-    indexed = np.unique(places[::block])
-    places = np.unique(places)
-    return runs[places], places, np.isin(places, indexed)
+    least = window_hashes(hashes, min(ANCHOR, block))
+    width, done = block - min(ANCHOR, block) + 1, 1
+    while done < width and len(least):
+        step = min(done, width - done)
+        least = np.minimum(least[:-step], least[step:])
+        done += step
+    return least
 
 
-def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
-    """One row per document and distinct anchor: anchor, doc, indexed."""
+def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
+    """One row per text and distinct anchor: anchor, mark, and whether it stands for an indexed block."""
+    block = (window + 1) // 2
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[], [], []]
-            for doc, text in zip(batch.column("doc").to_pylist(), text_column(batch, "text")):
-                hashes, _, indexed = anchors(word_hashes(text.split()), window)
-                found, place = np.unique(hashes, return_inverse=True)
-                columns[0].append(signed(found))
-                columns[1].append(np.full(len(found), doc, np.int64))
-                columns[2].append(np.bincount(place, indexed, len(found)) > 0)
-            if columns[0]:
-                arrays = [pa.array(np.concatenate(column)) for column in columns]
-                yield pa.RecordBatch.from_arrays(arrays, ["anchor", "doc", "indexed"])
-
-    return docs.mapInArrow(made, "anchor bigint, doc bigint, indexed boolean")
-
-
-def _hit_windows(hashes: np.ndarray, hits: np.ndarray, window: int) -> np.ndarray:
-    """Which ``window``-word runs hold an anchor that is a hit."""
-    found, places, _ = anchors(hashes, window)
-    places = places[np.isin(signed(found), hits)]
+            found, marks, indexed = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
+            for mark, text in zip(batch.column("mark").to_pylist(), text_column(batch, "text")):
+                words = text.split()
+                if len(words) < window:
+                    continue
+                rolling = anchors(word_hashes(words), window)
+                found.append(np.unique(rolling))
+                marks.append(np.full(len(found[-1]), mark, np.int64))
+                indexed.append(np.isin(found[-1], rolling[::block]))
+            arrays = [signed(np.concatenate(found)), np.concatenate(marks), np.concatenate(indexed)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), ["anchor", "mark", "indexed"])
+
+    return texts.mapInArrow(made, "anchor bigint, mark bigint, indexed boolean")
+
+
+def _near_hits(hashes: np.ndarray, hits: np.ndarray, window: int) -> np.ndarray:
+    """Which ``window``-word runs hold a block whose anchor is a hit."""
+    hit = np.isin(signed(anchors(hashes, window)), hits)
+    sums = np.concatenate([[0], np.cumsum(hit)])
     count = len(hashes) - window + 1
-    width = min(ANCHOR, (window + 1) // 2)
-    edges = np.zeros(count + 1, np.int64)
-    np.add.at(edges, (places + width - window).clip(0), 1)
-    np.add.at(edges, (places + 1).clip(max=count), -1)
-    return np.cumsum(edges[:-1]) > 0
+    return sums[-count:] > sums[:count]
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -86,28 +83,36 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     each other's words.  A null text has no words.  Other columns are not read.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    found = _anchor_rows(rows, window)
-    index = found.filter("indexed").groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    hits = found.join(index, "anchor").filter("low != doc OR high != doc")
-    hits = hits.groupBy("doc").agg(F.collect_set("anchor").alias("hits"))
+    marked = rows.select("doc", F.xxhash64("text").alias("mark"), F.md5("text").alias("digest"))
+    first = marked.groupBy("mark", "digest").agg(F.min("doc").alias("first"))
+    copies = marked.join(first, ["mark", "digest"]).filter("doc > first").select("doc")
+
+    found = _anchor_rows(rows.select(F.xxhash64("text").alias("mark"), "text"), window)
+    index = found.filter("indexed").groupBy("anchor").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+    hits = found.join(index, "anchor").filter("low != mark OR high != mark")
+    hits = hits.groupBy("mark").agg(F.collect_set("anchor").alias("hits"))
+    hits = hits.join(first, "mark").select(F.col("first").alias("doc"), "hits")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             held = batch.column("hits")
             for i, (doc, text) in enumerate(zip(batch.column("doc").to_pylist(), text_column(batch, "text"))):
-                hashes = word_hashes(text.split())
+                hashes = word_hashes(text.split()) if held[i].is_valid else ()
                 if len(hashes) < window:
                     continue
-                near = _hit_windows(hashes, held[i].values.to_numpy(), window)
+                near = _near_hits(hashes, held[i].values.to_numpy(), window)
                 runs.append(np.unique(signed(window_hashes(hashes, window))[near]))
                 owners.append(np.full(len(runs[-1]), doc, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(runs)), pa.array(np.concatenate(owners))], ["run", "doc"])
 
-    near = rows.join(hits, "doc").select("doc", "text", "hits").mapInArrow(windows, "run bigint, doc bigint")
-    first = near.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high")
-    repeated = near.join(first, "run").filter("low < doc").groupBy("doc").agg(F.collect_set("run").alias("runs"))
+    # An outer join, like the last one, so that both use the same shuffled texts.
+    near = rows.join(hits, "doc", "left").select("doc", "text", "hits").mapInArrow(windows, "run bigint, doc bigint")
+    earliest = near.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high")
+    repeated = near.join(earliest, "run").filter("low < doc").groupBy("doc").agg(F.collect_set("run").alias("runs"))
+    # No runs are listed for a copy of a whole earlier text: every run of it is a repeat.
+    repeated = repeated.unionByName(copies.distinct().withColumn("runs", F.array().cast("array<bigint>")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +122,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 words = text.split()
                 totals.append(len(words))
                 if held[i].is_valid and len(words) >= window:
-                    again = np.isin(signed(window_hashes(word_hashes(words), window)), held[i].values.to_numpy())
+                    runs = held[i].values.to_numpy()
+                    again = np.full(len(words) - window + 1, True)
+                    if len(runs):
+                        again = np.isin(signed(window_hashes(word_hashes(words), window)), runs)
                     covered = np.cumsum(np.pad(again.astype(np.int64), (0, window))
                                         - np.pad(again.astype(np.int64), (window, 0)))[: len(words)] > 0
                     words = [word for word, gone in zip(words, covered.tolist()) if not gone]
