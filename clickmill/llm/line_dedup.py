@@ -39,15 +39,15 @@ def _index_keys(text: Column, length: Column, edits: int) -> Column:
 
 
 def _probe_keys(text: Column, length: Column, edits: int) -> Column:
-    """Keys under which a line of equal or up to ``edits`` fewer or more characters may be listed."""
+    """Keys under which a line of equal length or up to ``edits`` fewer characters may be listed."""
     keys = []
-    for more in range(-edits, edits + 1):
-        other = length + more
+    for fewer in range(edits + 1):
+        other = length - fewer
         for number in range(edits + 1):
             start, size = _segment(other, number, edits)
             # Edits before the segment shift it one way, edits behind it must make up the length.
-            low = max(-number, -more - (edits - number))
-            high = min(number, -more + (edits - number))
+            low = max(-number, fewer - (edits - number))
+            high = min(number, fewer + (edits - number))
             keys += [F.xxhash64(other, F.lit(number), F.substring(text, start + shift, size))
                      for shift in range(low, high + 1)]
     return F.array_distinct(F.array(*keys))
@@ -69,10 +69,12 @@ def repeated_lines(
         "line_hash", F.xxhash64("line")), "distinct-lines")
     order = F.struct("first_seen", "line_hash")
     length = F.char_length("line")
-    index = seen.select(F.explode(_index_keys(F.col("line"), length, edits)).alias("segment"), order.alias("earlier"))
-    probes = seen.select(F.explode(_probe_keys(F.col("line"), length, edits)).alias("segment"), order.alias("later"))
-    pairs = probes.join(index, "segment").filter("earlier < later").select(
-        F.col("later.line_hash").alias("line_hash"), F.col("earlier.line_hash").alias("earlier_hash")).distinct()
+    index = seen.select(F.explode(_index_keys(F.col("line"), length, edits)).alias("segment"), order.alias("one"))
+    probes = seen.select(F.explode(_probe_keys(F.col("line"), length, edits)).alias("segment"), order.alias("other"))
+    # The longer line of a pair finds the shorter, whichever came first.
+    pairs = probes.join(index, "segment").filter("one != other").select(
+        F.greatest("one", "other")["line_hash"].alias("line_hash"),
+        F.least("one", "other")["line_hash"].alias("earlier_hash")).distinct()
     pairs = stage_parquet(pairs, "line-pairs")
     wanted = stage_parquet(pairs.select("line_hash").union(pairs.select("earlier_hash")).distinct(), "compared-lines")
     if wanted.count() <= BROADCAST_LINES:
