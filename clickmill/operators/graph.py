@@ -12,74 +12,29 @@ from pyspark.sql import functions as F
 
 from clickmill.sources.workspace import ensure_checkpoint_dir, stage_parquet
 
-# Safety stop for iterations; each loop also stops as soon as it converges.
-MAX_ROUNDS = 200
-# Sessions with more distinct items than this never have their item pairs listed.
-LARGE_SESSION_ITEMS = 1000
+# A session's items are dealt to this many blocks, so that its pairs are listed by several tasks.
+ITEM_BLOCKS = 4
 
 
-def co_view_pairs(
-    session_items: DataFrame, min_sessions: int = 2, large_session: int = LARGE_SESSION_ITEMS
-) -> DataFrame:
+def co_view_pairs(session_items: DataFrame, min_sessions: int = 2) -> DataFrame:
     """Unordered item pairs seen in the same session, shared by at least ``min_sessions`` sessions.
 
     ``session_items`` holds (session_id, item_id).  Items seen in fewer than
     ``min_sessions`` sessions cannot be in a reported pair and are removed
-    first.  Pairs are enumerated only inside sessions of at most
-    ``large_session`` items, so no session contributes more than
-    ``large_session ** 2 / 2`` pairs.  Larger sessions never have their pairs
-    listed: they add to the counts of pairs already found through membership
-    joins, and pairs that meet only in large sessions (at least two of them,
-    so every such pair is reported) come from the items two large sessions
-    have in common.  The counts are exact.
+    first.  Sessions meet themselves by session and block of items, so the
+    pairs of a long session are spread over tasks.
     """
-    ensure_checkpoint_dir(session_items.sparkSession)
     pairs_in = session_items.select("session_id", "item_id").distinct()
     frequent = pairs_in.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_sessions)
-    # Written once to the work folder: the size check and the pair counts both read it.
+    # Written once to the work folder: both sides of the self-join read it.
     kept = stage_parquet(pairs_in.join(frequent.select("item_id"), "item_id", "left_semi"), "session-items")
-    sizes = kept.groupBy("session_id").agg(F.count(F.lit(1)).alias("size"))
-
-    def within(rows: DataFrame, group: list[str]) -> DataFrame:
-        a = rows.select(*group, F.col("item_id").alias("item_a"))
-        b = rows.select(*group, F.col("item_id").alias("item_b"))
-        return a.join(b, group).filter(F.col("item_a") < F.col("item_b"))
-
-    def counted_within(rows: DataFrame) -> DataFrame:
-        return within(rows, ["session_id"]).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("in_small"))
-
-    if sizes.filter(F.col("size") > large_session).isEmpty():
-        # No large session: pairs of all sessions are listed and counted directly.
-        return counted_within(kept).select("item_a", "item_b", F.col("in_small").alias("sessions")).filter(
-            F.col("sessions") >= min_sessions
-        )
-    sized = kept.join(sizes, "session_id")
-    small = sized.filter(F.col("size") <= large_session).select("session_id", "item_id")
-    large = sized.filter(F.col("size") > large_session).select("session_id", "item_id")
-
-    def large_count(pairs: DataFrame) -> DataFrame:
-        """Per (item_a, item_b): the number of large sessions holding both."""
-        in_a = large.select("session_id", F.col("item_id").alias("item_a"))
-        in_b = large.select("session_id", F.col("item_id").alias("item_b"))
-        both = pairs.select("item_a", "item_b").join(in_a, "item_a").join(in_b, ["session_id", "item_b"])
-        return both.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("in_large"))
-
-    seen_small = counted_within(small)
-    from_small = seen_small.join(large_count(seen_small), ["item_a", "item_b"], "left").select(
-        "item_a", "item_b", (F.col("in_small") + F.coalesce("in_large", F.lit(0))).alias("sessions")
-    )
-    # Pairs never together in a small session: items shared by two large sessions.
-    x = large.select(F.col("session_id").alias("s1"), "item_id")
-    y = large.select(F.col("session_id").alias("s2"), "item_id")
-    shared = x.join(y, "item_id").filter(F.col("s1") < F.col("s2"))
-    only_large = (
-        within(shared, ["s1", "s2"]).select("item_a", "item_b").distinct()
-        .join(seen_small.select("item_a", "item_b"), ["item_a", "item_b"], "left_anti")
-    )
-    from_large = large_count(only_large).select("item_a", "item_b", F.col("in_large").alias("sessions"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(ITEM_BLOCKS - 1))).alias("block")
+    one = kept.select("session_id", F.col("item_id").alias("item_a"), every_block)
+    own_block = F.pmod(F.hash("item_id"), F.lit(ITEM_BLOCKS)).alias("block")
+    other = kept.select("session_id", F.col("item_id").alias("item_b"), own_block)
     return (
-        from_small.unionByName(from_large)
-        .withColumn("sessions", F.col("sessions").cast("bigint"))
+        one.join(other, ["session_id", "block"]).filter(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("sessions"))
         .filter(F.col("sessions") >= min_sessions)
     )
 
@@ -99,7 +54,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).select(
         F.col("a").alias("node"), "label"
     ).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy("b").agg(F.min("label").alias("offer"))
         step = labels.join(offers.withColumnRenamed("b", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
@@ -137,7 +92,7 @@ def pagerank(
     n = nodes.count()
     has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         contrib = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("c")
         )

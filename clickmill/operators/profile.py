@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmill.functions import is_missing, parse_click_time, utc_date
 from clickmill.functions.cells import MISSING_WORDS
-from clickmill.operators.cleanse import sparse_condition
 
 
 def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,20 +83,20 @@ def late_arrivals(raw_clicks: DataFrame) -> DataFrame:
     )
 
 
-def file_quality(raw_clicks: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per landed file: rows, keyless rows, sparse rows, keyed rows with unparseable time, landing span."""
+def file_quality(raw_clicks: DataFrame, sparse: Column, keys: Sequence[str]) -> DataFrame:
+    """Per landed file: rows, keyless rows, sparse rows, keyed rows with unparseable time, landing span.
+
+    ``sparse`` tells on the raw columns whether a row has too many missing cells.
+    """
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
-    cells = raw_clicks.withColumn("time_text", F.col("event_timestamp")).withColumn(
-        "event_timestamp", parse_click_time("event_timestamp")
-    )
-    sparse = sparse_condition(cells, columns)
-    return cells.groupBy("source_file").agg(
+    bad_time = F.col("event_timestamp").isNotNull() & parse_click_time("event_timestamp").isNull()
+    return raw_clicks.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(~keyed).alias("null_key"),
         F.count_if(keyed & sparse).alias("sparse"),
-        F.count_if(keyed & F.col("time_text").isNotNull() & F.col("event_timestamp").isNull()).alias("bad_time"),
+        F.count_if(keyed & bad_time).alias("bad_time"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )

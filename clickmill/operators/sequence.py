@@ -1,67 +1,17 @@
 """Ordered steps within sessions: from each viewed item to the next one.
 
-Sessions of ordinary length use a window over the session.  A session with
-more rows than ``large_session`` would put all of its rows into one window
-task, so those rows are instead sorted globally with range partitioning
-(which cuts one long session across many tasks), numbered in that order, and
-each row meets its successor through a join on the row number.
+A session is cut into blocks of one hour of event time.  Steps inside a block
+come from a window over the block, and the last row of a block steps to the
+first row of the session's next block, so no task has to hold a whole session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.sources.workspace import ensure_checkpoint_dir, stage_parquet
 
-# Sessions with more rows than this are ordered by a global sort, not a window.
-LARGE_SESSION_ROWS = 100_000
-# monotonically_increasing_id keeps the row number in the low 33 bits.
-_ROW_BITS = 33
-
-
-def _step_order() -> list[Column]:
-    return [F.col("event_timestamp").asc(), F.col("id").asc_nulls_first(), F.col("item_id").asc()]
-
-
-def _steps_by_window(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("session_id").orderBy(*_step_order())
-    return rows.select("session_id", F.col("item_id").alias("from_item"), F.lead("item_id").over(w).alias("to_item"))
-
-
-def _steps_by_sort(rows: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(rows.sparkSession)
-    ordered = rows.orderBy(F.col("session_id").asc(), *_step_order()).select(
-        "session_id", "item_id", F.monotonically_increasing_id().alias("pos")
-    )
-    # Freeze the numbering: it must not change if a task is recomputed.
-    numbered = ordered.checkpoint()
-    successor = numbered.select(
-        (F.col("pos") - 1).alias("pos"), F.col("session_id").alias("next_session"), F.col("item_id").alias("to_item")
-    )
-    within = numbered.join(successor, "pos", "left")
-    # The last row of a sort partition continues in the first row of the next non-empty partition.
-    part = F.shiftright(F.col("pos"), _ROW_BITS)
-    firsts = numbered.filter((F.col("pos") - F.shiftleft(part, _ROW_BITS)) == 0).select(
-        part.alias("part"), F.col("session_id").alias("first_session"), F.col("item_id").alias("first_item")
-    )
-    # One row per non-empty sort partition: a small table.
-    follows = firsts.select(
-        F.lag("part").over(Window.orderBy("part")).alias("part"),
-        F.col("first_session").alias("bridge_session"),
-        F.col("first_item").alias("bridge_item"),
-    ).filter(F.col("part").isNotNull())
-    joined = within.withColumn("part", part).join(F.broadcast(follows), "part", "left")
-    next_session = F.coalesce("next_session", "bridge_session")
-    to_item = F.when(F.col("next_session").isNotNull(), F.col("to_item")).otherwise(F.col("bridge_item"))
-    return joined.select(
-        "session_id",
-        F.col("item_id").alias("from_item"),
-        F.when(next_session == F.col("session_id"), to_item).alias("to_item"),
-    )
-
-
-def item_transitions(clicks: DataFrame, large_session: int = LARGE_SESSION_ROWS) -> DataFrame:
+def item_transitions(clicks: DataFrame) -> DataFrame:
     """Per (from_item, to_item): consecutive steps within sessions where the item changes.
 
     ``clicks`` holds session_id, item_id, event_timestamp and id; steps are
@@ -69,16 +19,20 @@ def item_transitions(clicks: DataFrame, large_session: int = LARGE_SESSION_ROWS)
     ``transitions`` (steps over all sessions) and ``sessions`` (distinct
     sessions with the step).
     """
-    # Written once to the work folder: the session-length check and the steps both read it.
-    rows = stage_parquet(clicks.select("session_id", "item_id", "event_timestamp", "id"), "session-steps")
-    sizes = rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
-    large_ids = sizes.filter(F.col("n") > large_session).select("session_id")
-    if large_ids.isEmpty():
-        steps = _steps_by_window(rows)
-    else:
-        steps = _steps_by_window(rows.join(large_ids, "session_id", "left_anti")).unionByName(
-            _steps_by_sort(rows.join(large_ids, "session_id", "left_semi"))
-        )
+    rows = clicks.select(
+        "session_id", "item_id", F.date_trunc("hour", "event_timestamp").alias("block"),
+        F.struct("event_timestamp", "id", "item_id").alias("place"),
+    )
+    blocks = rows.groupBy("session_id", "block").agg(F.min("place").alias("first"))
+    by_session = Window.partitionBy("session_id").orderBy("block")
+    following = blocks.select(
+        F.col("session_id").alias("of_session"), F.col("block").alias("of_block"),
+        F.lead("first.item_id").over(by_session).alias("next_block_item"),
+    )
+    within = Window.partitionBy("session_id", "block").orderBy("place")
+    same_block = (F.col("session_id") == F.col("of_session")) & F.col("block").eqNullSafe(F.col("of_block"))
+    steps = rows.withColumn("next_item", F.lead("item_id").over(within)).join(following, same_block).select(
+        "session_id", F.col("item_id").alias("from_item"), F.coalesce("next_item", "next_block_item").alias("to_item"))
     pairs = steps.filter(F.col("to_item").isNotNull() & (F.col("from_item") != F.col("to_item")))
     return pairs.groupBy("from_item", "to_item").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions")

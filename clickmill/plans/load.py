@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickmill import errors
 from clickmill.functions import is_missing, parse_click_time
@@ -171,6 +172,17 @@ def final_rows(
     return conform_to_contract(stamped, contract, enforce_not_null=enforce_not_null)
 
 
+def read_business_columns(spark: SparkSession, path, schema: T.StructType, columns: list[str], fmt: str,
+                          options: dict[str, str] | None = None) -> DataFrame:
+    """Read the columns that the load uses, whatever else the files hold.
+
+    In text files a cell that is not of its column's type, such as ``null`` in a
+    flag column, is missing.
+    """
+    used = T.StructType([field for field in schema.fields if field.name in columns])
+    return read_declared(spark, path, used, columns, fmt=fmt, options=options, lenient=fmt == "csv")
+
+
 def read_clicks(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame:
     """Read landed clicks with declared types; refuses empty input and missing columns."""
     return read_declared(spark, path, CLICK_LOG_SCHEMA, CLICK_COLUMNS, fmt=fmt)
@@ -208,6 +220,7 @@ def run_load(
     load_ts: dt.datetime | None = None,
     fmt: str = "parquet",
     hot_share: float = HOT_SHARE,
+    read_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run the whole load and return the final table as written.
 
@@ -217,11 +230,13 @@ def run_load(
     duplicate gate (session_id, item_id) pass.  ``load_ts`` defaults to one reading
     of the clock.  Every write is an overwrite, so a rerun after a stop leaves the
     same five tables.  Intermediate tables go to a fresh folder under
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``.  The files need only the business columns;
+    ``read_options`` go to Spark's reader of ``fmt``, for example ``multiLine`` for
+    CSV cells with line breaks.
     """
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
-    raw_clicks = read_clicks(spark, click_path, fmt)
-    raw_items = read_items(spark, item_path, fmt)
+    raw_clicks = read_business_columns(spark, click_path, CLICK_LOG_SCHEMA, CLICK_COLUMNS, fmt, read_options)
+    raw_items = read_business_columns(spark, item_path, ITEM_CATALOG_SCHEMA, ITEM_COLUMNS, fmt, read_options)
     contract = read_table_contract(spark, contract_path) if contract_path else FINAL_CONTRACT
     work = work_folder(spark, "load")
 

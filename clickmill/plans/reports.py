@@ -133,7 +133,8 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed click file: rows, keyless, sparse and unparseable-time rows, landing span."""
-    return profile.file_quality(Inputs(spark, folder).raw_clicks, CLICK_COLUMNS, CLICK_KEYS)
+    clicks = Inputs(spark, folder).raw_clicks
+    return profile.file_quality(clicks, load.raw_sparse_condition(clicks), CLICK_KEYS)
 
 
 def _usable_items(inputs: Inputs) -> DataFrame:

@@ -155,7 +155,8 @@ def clicks_join_items(spark: SparkSession, folder: str) -> DataFrame:
 def fill_unmatched_items(spark: SparkSession, folder: str) -> DataFrame:
     """The left join with item defaults for clicks whose item is unknown."""
     inputs = Inputs(spark, folder)
-    return load.joined_rows(inputs.clicks.kept, inputs.items.kept)
+    item_columns = [name for name in ITEM_COLUMNS if name != JOIN_KEY]
+    return load.joined_rows(inputs.clicks.kept, inputs.items.kept).select(*CLICK_COLUMNS, *item_columns)
 
 
 def join_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,7 +332,11 @@ CLEAN_ITEMS_SQL = stage_sql("SELECT * FROM clean_items")
 SUPERSEDED_CLICKS_SQL = stage_sql("SELECT * FROM superseded_clicks")
 CONFLICTING_ITEMS_SQL = stage_sql("SELECT * FROM conflicting_items")
 CLICKS_JOIN_ITEMS_SQL = stage_sql("SELECT * FROM clicks_join_items")
-FILL_UNMATCHED_ITEMS_SQL = stage_sql("SELECT * FROM joined_filled")
+FILL_UNMATCHED_ITEMS_SQL = stage_sql("""
+SELECT id, event_timestamp, device_type, session_id, visitor_id, item_id, redirection_source, is_add_to_cart,
+       is_order_placed, item_price, product_type, department_name, vendor_id, vendor_name
+FROM joined_filled
+""")
 DERIVE_EVENT_DATE_SQL = stage_sql("SELECT *, CAST(event_timestamp AS DATE) AS event_d FROM clean_clicks")
 FINAL_TABLE_SQL = stage_sql("SELECT * FROM final_table")
 CLICKS_LATEST_PER_KEY_SQL = stage_sql("""

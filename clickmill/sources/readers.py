@@ -102,19 +102,6 @@ def bind_to_schema(df: DataFrame, schema: T.StructType, lenient: bool = False) -
     return df.select(*cols)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give an input read as fewer partitions than the cluster has cores one partition per core.
-
-    A small input stored as one row group is read by a single task, which
-    would then run every per-row step alone.  Large inputs already arrive in
-    many splits and are returned unchanged; counting splits runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_declared(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -123,6 +110,7 @@ def read_declared(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     check_rows: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
     """Read an input with declared types, refusing missing columns and empty input.
 
@@ -132,10 +120,10 @@ def read_declared(
     """
     raw = _load(spark, path, fmt, options or {}, schema)
     require_columns(raw, required, what=str(path))
-    df = bind_to_schema(raw, schema)
+    df = bind_to_schema(raw, schema, lenient)
     if check_rows:
         require_rows(df, what=str(path))
-    return spread_small_input(df)
+    return df
 
 
 def read_by_format(
@@ -170,7 +158,7 @@ def read_csv_inferred(
     raw = _load(spark, path, "csv", opts)
     require_columns(raw, required, what=str(path))
     require_rows(raw, what=str(path))
-    return spread_small_input(raw)
+    return raw
 
 
 def read_table_contract(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:

@@ -73,31 +73,28 @@ def test_co_view_pairs_exact_with_large_sessions(spark):
     rng = random.Random(5)
     rows = []
     for s in range(40):
-        size = rng.choice([1, 2, 3, 4, 12, 15])  # made-up sessions; some exceed the small limit below
+        size = rng.choice([1, 2, 3, 4, 12, 15])  # made-up sessions
         rows += [(f"s{s}", f"i{rng.randrange(30)}") for _ in range(size)]
     rows += [("big1", f"i{k}") for k in range(20)] + [("big2", f"i{k}") for k in range(10, 30)]
     df = spark.createDataFrame(rows, "session_id string, item_id string")
     expected = _brute_pairs(rows)
-    for limit in (2, 5, 1000):
-        got = {(r.item_a, r.item_b): r.sessions for r in co_view_pairs(df, 2, limit).collect()}
-        assert got == expected, limit
+    got = {(r.item_a, r.item_b): r.sessions for r in co_view_pairs(df, 2).collect()}
+    assert got == expected
 
 
 def test_item_transitions_split_long_sessions(spark):
     import datetime as dt
     import random
 
-    from pyspark.sql import functions as F
-
     from clickmill.operators.sequence import item_transitions
 
     rng = random.Random(9)
     base = dt.datetime(2026, 4, 1)
     rows = []
     for s in range(12):
-        n = rng.choice([2, 3, 40, 90])  # made-up sessions; the long ones take the sorted path below
+        n = rng.choice([2, 3, 40, 90])  # made-up sessions
         for k in range(n):
-            ts = base + dt.timedelta(minutes=rng.randrange(30))
+            ts = base + dt.timedelta(minutes=rng.randrange(300))
             rows.append((f"s{s}", f"i{rng.randrange(6)}", ts, rng.choice([None, k])))
     df = spark.createDataFrame(rows, "session_id string, item_id string, event_timestamp timestamp, id int")
 
@@ -114,13 +111,5 @@ def test_item_transitions_split_long_sessions(spark):
                 t, sess = expected.get(key, (0, set()))
                 expected[key] = (t + 1, sess | {s})
     want = {k: (t, len(ss)) for k, (t, ss) in expected.items()}
-    # Keep every range partition of the sort, so long sessions are cut across partitions.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        for limit in (5, 1_000_000):
-            got = {(r.from_item, r.to_item): (r.transitions, r.sessions) for r in item_transitions(df, limit).collect()}
-            assert got == want, limit
-        ordered = df.orderBy("session_id", "event_timestamp").select(F.spark_partition_id().alias("p")).distinct()
-        assert ordered.count() > 2
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = {(r.from_item, r.to_item): (r.transitions, r.sessions) for r in item_transitions(df).collect()}
+    assert got == want
