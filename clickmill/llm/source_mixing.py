@@ -94,12 +94,15 @@ def mix_sources(
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     names = [name for name in docs.columns if name != "copy"]
-    rated = docs.select(*names).join(rates, docs[source].eqNullSafe(rates["mix_source"]))
-    times = poisson_count(F.col("draw"), F.col("steps"), F.col(key), seed)
-    copies = rated.withColumn("times", times).filter("times > 0")
-    copies = copies.select(*names, F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
-    place = F.xxhash64(key, "copy", F.lit(seed + 1))
-    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").drop("place")
+    # Packed, so that input columns cannot clash with those of the rates.
+    rows = docs.select(F.struct(*names).alias("row"))
+    rated = rows.join(rates, F.col("row")[source].eqNullSafe(F.col("mix_source")))
+    times = poisson_count(F.col("draw"), F.col("steps"), F.col("row")[key], seed)
+    copies = rated.select("row", times.alias("times")).filter("times > 0").select(
+        "row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
+    place = F.xxhash64(F.col("row")[key], F.col("copy"), F.lit(seed + 1))
+    mixed = copies.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+    return mixed.select(*[F.col("row")[name].alias(name) for name in names], "copy")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
