@@ -200,7 +200,8 @@ def read_token_files(blocks: DataFrame, key: str = "doc_id") -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [keys, *map(pa.array, (starts, lengths, sums))], ["key", "start", "n_tokens", "ids_crc32"])
 
-    spread = placed.repartition("path", "at").select("path", "table_at", "at", "size", "start", "keys")
+    # A stated number of tasks, some ten blocks each: by the size of the list Spark would choose far too few.
+    spread = placed.repartition(blocks.count() // 10 + 1, "path", "at").select("path", "table_at", "at", "size", "start", "keys")
     schema = f"key {key_type}, start bigint, n_tokens bigint, ids_crc32 bigint"
     return spread.mapInArrow(read, schema).withColumnRenamed("key", key)
 

@@ -152,7 +152,9 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     digest are computed from a response's payload and taken from a revisit's headers.
     """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes)))
-    ranges = files.select("path", starts.alias("start")).repartition("path", "start")
+    ranges = files.select("path", starts.alias("start"))
+    # A stated number of tasks: the list itself is so small that Spark would otherwise read it all in one.
+    ranges = ranges.repartition(max(1, ranges.count()), "path", "start")
     schema = ("record_id string, url string, record_type string, payload_bytes bigint, payload_digest string,"
               " refers_to string, html string")
     names = [column.split()[0] for column in schema.split(", ")]
