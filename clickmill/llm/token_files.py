@@ -13,14 +13,14 @@ Readers take blocks from it in any order, on any number of tasks.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,31 +34,66 @@ from clickmill.sources.workspace import work_folder
 #: Ids after which a shard or block is closed at the next end of a document.
 SHARD_IDS = 4_000_000
 BLOCK_IDS = 200_000
-#: Words whose ids a worker remembers before it starts afresh.
-MAX_WORDS = 1_000_000
-#: Byte-level tokenizers never join text across a single space before a visible character.
-BREAK = re.compile(r"(?= \S)")
+#: Distinct words that are joined to one text for the tokenizer.
+WORDS_AT_ONCE = 20_000
+#: Texts that may hold a space before something else than a visible character, or the mark that separates words here.
+UNEVEN = r"\x00| (?:[\s\v\x{85}\pZ]|\z)"
 
-Encoder = Callable[[list[str]], list[np.ndarray]]
 
+class WordEncoder:
+    """Encodes texts with the tokenizers library, once for each distinct word of a batch.
 
-class WordEncoder(dict):
-    """Encodes texts with the tokenizers library, once for each distinct word."""
+    Byte-level tokenizers never join text across a single space before a visible
+    character, and a token holds that space only as its first character.  So words
+    can be encoded apart from their texts, many in a row, and told apart again.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self) > MAX_WORDS:
-            self.clear()
-        split = [BREAK.split(text) if text else [] for text in texts]
-        new = list({word for words in split for word in words if word not in self})
-        for at in range(0, len(new), 1000):
-            part = new[at: at + 1000]
-            for word, made in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = np.array(made.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32) for words in split]
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _each(self, words: pa.Array) -> list[np.ndarray]:
+        """The ids of each word; all but the first words of texts begin with a space."""
+        ids = self._ids("".join(words.to_pylist()))
+        begins = np.flatnonzero(self._opens[ids])
+        if len(begins) == len(words) and not begins[0]:
+            return [ids, np.diff(begins, append=len(ids))]
+        apart = list(map(self._ids, words.to_pylist()))
+        return [np.concatenate(apart), np.fromiter(map(len, apart), np.int64, len(apart))]
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null text is empty."""
+        texts = pc.fill_null(texts, "")
+        uneven = pc.match_substring_regex(texts, UNEVEN)
+        split = pc.split_pattern(pc.replace_substring(pc.if_else(uneven, "", texts), " ", "\0 "), "\0")
+        coded = split.flatten().dictionary_encode()
+        words, places = coded.dictionary, coded.indices.to_numpy()
+        # First words of texts come last, so that they do not break up the others.
+        order = pc.array_sort_indices(pc.invert(pc.starts_with(words, " ")).cast(pa.int8()))
+        later = pc.sum(pc.starts_with(words, " ")).as_py() or 0
+        words = words.take(order)
+        cuts = [*range(0, later, WORDS_AT_ONCE), *range(later, len(words)), len(words)]
+        encoded = [self._each(words[first:last]) for first, last in zip(cuts, cuts[1:])]
+        if not encoded:
+            return
+        ids, sizes = map(np.concatenate, zip(*encoded))
+        starts = np.cumsum(sizes) - sizes
+        rank = np.empty(len(words), np.int64)
+        rank[order.to_numpy()] = np.arange(len(words))
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        for text, is_uneven, first, last in zip(texts, uneven.to_pylist(), [0, *ends], ends):
+            if is_uneven:
+                yield self._ids(text.as_py())
+                continue
+            used = rank[places[first:last]]
+            lengths = sizes[used]
+            after = np.cumsum(lengths)
+            yield ids[np.arange(after[-1]) + np.repeat(starts[used] - after + lengths, lengths)]
 
 
 @lru_cache(maxsize=1)
@@ -138,12 +173,10 @@ def write_token_files(
         kinds = None
         for batch in batches:
             kinds = kinds or [pa.string(), pa.int32(), pa.int32(), *[pa.int64()] * 4, pa.list_(batch.column(0).type)]
-            for at in range(0, batch.num_rows, 256):
-                piece = batch.slice(at, 256)
-                for ids in encode(piece.column(1).to_pylist()):
-                    documents.append(np.append(ids, np.uint32(end_id)))
-                    held += len(ids) + 1
-                keys.extend(piece.column(0).to_pylist())
+            for key, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                keys.append(key)
+                documents.append(np.append(ids, np.uint32(end_id)))
+                held += len(ids) + 1
                 if held >= SHARD_IDS:
                     yield from flush()
         yield from flush()
