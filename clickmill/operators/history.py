@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions import utc_date
 from clickmill.operators.dedup import winners
 
 
@@ -36,3 +38,15 @@ def version_history(items: DataFrame, key: str, columns: Sequence[str], tie_orde
     return starts.withColumn("valid_to", F.lead("valid_from").over(w2)).withColumn(
         "is_current", F.col("valid_to").isNull()
     )
+
+
+def daily_values(history: DataFrame, key: str, value: str, last_day: dt.date, day: str) -> DataFrame:
+    """One row per key and UTC day with the ``value`` in force at the end of that day.
+
+    ``history`` is what :func:`version_history` returns.  Each version lists its
+    own days, so no calendar is joined; current versions run to ``last_day``.
+    A version that another one replaces on the day it starts has no day.
+    """
+    first = utc_date("valid_from")
+    last = F.coalesce(F.date_sub(utc_date("valid_to"), 1), F.lit(last_day))
+    return history.filter(first <= last).select(key, F.explode(F.sequence(first, last)).alias(day), value)

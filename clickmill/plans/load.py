@@ -211,6 +211,34 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_rejects(
+    cleaned: Cleaned, keys: Sequence[str], order: Sequence[str], tables: Sequence[str], sink: TableSink, work: str
+) -> DataFrame:
+    """Replace the sparse-row and duplicate tables of one input, named by ``tables``; returns the kept rows.
+
+    The distinct cleaned rows and the winners feed several outputs.  They are
+    written once under ``work``, which cuts their lineage and survives the loss
+    of the executors that computed them.
+    """
+    rows = stage(cleaned.distinct, f"{work}/rows")
+    kept = stage(winners(rows, keys, order), f"{work}/winners")
+    sink.overwrite(cleaned.sparse, tables[0])
+    sink.overwrite(rows_not_in(rows, kept), tables[1])
+    return kept
+
+
+def write_click_rejects(raw_clicks: DataFrame, sink: TableSink, work: str) -> DataFrame:
+    """Clean the click log, replace its two reject tables and return the clean clicks."""
+    tables = [CLICK_NULL_TABLE, CLICK_DUPLICATE_TABLE]
+    return write_rejects(clean_clicks(raw_clicks), CLICK_KEYS, CLICK_WINNER_ORDER, tables, sink, f"{work}/clicks")
+
+
+def write_item_rejects(raw_items: DataFrame, sink: TableSink, work: str) -> DataFrame:
+    """Clean the catalogue, replace its two reject tables and return the clean items."""
+    tables = [ITEM_NULL_TABLE, ITEM_DUPLICATE_TABLE]
+    return write_rejects(clean_items(raw_items), ITEM_KEYS, ITEM_WINNER_ORDER, tables, sink, f"{work}/items")
+
+
 def run_load(
     spark: SparkSession,
     click_path,
@@ -240,20 +268,8 @@ def run_load(
     contract = read_table_contract(spark, contract_path) if contract_path else FINAL_CONTRACT
     work = work_folder(spark, "load")
 
-    clicks = clean_clicks(raw_clicks)
-    items = clean_items(raw_items)
-    # The distinct cleaned rows and the winners feed several outputs; they are
-    # written once to the shared work folder, which cuts their lineage and
-    # survives the loss of the executors that computed them.
-    click_rows = stage(clicks.distinct, f"{work}/click_rows")
-    click_winners = stage(winners(click_rows, CLICK_KEYS, CLICK_WINNER_ORDER), f"{work}/click_winners")
-    item_rows = stage(items.distinct, f"{work}/item_rows")
-    item_winners = stage(winners(item_rows, ITEM_KEYS, ITEM_WINNER_ORDER), f"{work}/item_winners")
-
-    sink.overwrite(clicks.sparse, CLICK_NULL_TABLE)
-    sink.overwrite(rows_not_in(click_rows, click_winners), CLICK_DUPLICATE_TABLE)
-    sink.overwrite(items.sparse, ITEM_NULL_TABLE)
-    sink.overwrite(rows_not_in(item_rows, item_winners), ITEM_DUPLICATE_TABLE)
+    click_winners = write_click_rejects(raw_clicks, sink, work)
+    item_winners = write_item_rejects(raw_items, sink, work)
 
     hot = hot_keys(click_winners, JOIN_KEY, hot_share)
     rows = final_rows(click_winners, item_winners, load_ts, contract, hot)

@@ -15,7 +15,7 @@ from clickmill.operators.cleanse import (
 )
 from clickmill.operators.dedup import null_safe_equal_on
 from clickmill.operators.funnel import orphan_items
-from clickmill.operators.history import latest_version, version_history
+from clickmill.operators.history import daily_values, latest_version, version_history
 from clickmill.operators.quality import duplicate_keys
 from clickmill.operators.quality import null_gate_report as gate_report
 from clickmill.plans import load
@@ -33,11 +33,14 @@ from clickmill.schemas import (
     ITEM_KEYS,
     ITEM_WINNER_ORDER,
 )
+from clickmill.sources.sinks import ParquetSink, TableSink
+from clickmill.sources.workspace import stage_parquet, work_folder
 
 REASON_NULL_KEY = "null_key"
 REASON_SPARSE = "sparse"
 REASON_KEPT = "kept"
 REASON_SUPERSEDED = "superseded"
+QUARANTINE_TABLE = "click_quarantine"
 
 
 def null_gate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,10 +87,16 @@ def reject_reasons(raw: DataFrame, winners: DataFrame) -> DataFrame:
     return dropped.unionByName(labelled)
 
 
-def reject_reason_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw click row, copies included, with its fate in the load."""
+def reject_reason_log(spark: SparkSession, folder: str, sink: TableSink | None = None) -> DataFrame:
+    """Every raw click row, copies included, with its fate in the load.
+
+    Rows that the load does not keep also replace the table ``click_quarantine``.
+    """
     inputs = Inputs(spark, folder)
-    return reject_reasons(inputs.raw_clicks, inputs.clicks.kept)
+    labelled = stage_parquet(reject_reasons(inputs.raw_clicks, inputs.clicks.kept), "reject-reasons")
+    sink = sink or ParquetSink(work_folder(spark, "quarantine"))
+    sink.overwrite(labelled.filter(F.col("reason") != REASON_KEPT), QUARANTINE_TABLE)
+    return labelled
 
 
 def orphan_item_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +164,12 @@ def item_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return version_history(_usable_items(Inputs(spark, folder)), "item_id", ITEM_COLUMNS, ITEM_WINNER_ORDER)
 
 
+def item_price_history_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The price in force at the end of each day, per item, for joining clicks to the price of their day."""
+    last_day = Inputs(spark, folder).load_time.date()
+    return daily_values(item_version_history(spark, folder), "item_id", "item_price", last_day, "price_d")
+
+
 def catalog_price_outliers(spark: SparkSession, folder: str, k: float = 5.0) -> DataFrame:
     """Clean items whose price is more than ``k`` median absolute deviations from the department median."""
     items = Inputs(spark, folder).items.kept.filter(F.col("item_price") >= 0)
@@ -422,6 +437,15 @@ SELECT *, lead(valid_from) OVER (PARTITION BY item_id ORDER BY valid_from, item_
          department_name, vendor_id, vendor_name) IS NULL AS is_current
 FROM starts
 """)
+ITEM_PRICE_HISTORY_DAILY_SQL = f"""
+WITH v AS ({ITEM_VERSION_HISTORY_SQL}),
+last_day AS (SELECT max(landed_at)::DATE AS d
+             FROM (SELECT landed_at FROM click_log UNION ALL SELECT landed_at FROM item_catalog)),
+days AS (SELECT unnest(generate_series((SELECT min(valid_from)::DATE FROM v), (SELECT d FROM last_day),
+                                       INTERVAL 1 DAY))::DATE AS price_d)
+SELECT item_id, price_d, item_price
+FROM v JOIN days ON valid_from < price_d + 1 AND (valid_to IS NULL OR valid_to >= price_d + 1)
+"""
 CATALOG_PRICE_OUTLIERS_SQL = stage_sql("""
 , priced AS (SELECT * FROM clean_items WHERE item_price >= 0),
 m AS (SELECT department_name, median(item_price) AS med FROM priced GROUP BY 1),

@@ -40,7 +40,7 @@ from clickmill.schemas import (
     JOIN_KEY,
     REJECT_TABLES,
 )
-from clickmill.sources.sinks import JdbcSink, ParquetSink, write_partitioned
+from clickmill.sources.sinks import JdbcSink, ParquetSink, TableSink, write_partitioned
 
 # An in-process Derby database: visible only to this JVM, for local runs.
 EMBEDDED_JDBC_URL = "jdbc:derby:memory:clickmill;create=true"
@@ -114,14 +114,16 @@ def items_filled(spark: SparkSession, folder: str) -> DataFrame:
     return load.filled_items(complete_items(spark, folder))
 
 
-def clean_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest clean click per (session_id, item_id)."""
-    return Inputs(spark, folder).clicks.kept
+def clean_clicks(spark: SparkSession, folder: str, sink: TableSink | None = None) -> DataFrame:
+    """Write the two click reject tables; return the latest clean click per (session_id, item_id)."""
+    work = load.work_folder(spark, "clean-clicks")
+    return load.write_click_rejects(Inputs(spark, folder).raw_clicks, sink or ParquetSink(f"{work}/tables"), work)
 
 
-def clean_items(spark: SparkSession, folder: str) -> DataFrame:
-    """One clean catalogue row per item_id."""
-    return Inputs(spark, folder).items.kept
+def clean_items(spark: SparkSession, folder: str, sink: TableSink | None = None) -> DataFrame:
+    """Write the two catalogue reject tables; return one clean catalogue row per item_id."""
+    work = load.work_folder(spark, "clean-items")
+    return load.write_item_rejects(Inputs(spark, folder).raw_items, sink or ParquetSink(f"{work}/tables"), work)
 
 
 def superseded_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,16 +242,9 @@ def build_final_table(spark: SparkSession, folder: str, load_ts: dt.datetime | N
 
 def write_reject_tables(spark: SparkSession, folder: str, sink=None) -> DataFrame:
     """Write the four reject tables (replacing earlier contents) and count each read back."""
-    inputs = Inputs(spark, folder)
     sink = sink or ParquetSink(load.work_folder(spark, "rejects"))
-    frames = {
-        REJECT_TABLES[0]: inputs.clicks.sparse,
-        REJECT_TABLES[1]: inputs.clicks.duplicates,
-        REJECT_TABLES[2]: inputs.items.sparse,
-        REJECT_TABLES[3]: inputs.items.duplicates,
-    }
-    for name, df in frames.items():
-        sink.overwrite(df, name)
+    clean_clicks(spark, folder, sink)
+    clean_items(spark, folder, sink)
     counts = [
         sink.read(spark, name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name in REJECT_TABLES

@@ -39,6 +39,7 @@ CASES = [
     (reports.null_gate_report, reports.NULL_GATE_REPORT_SQL),
     (reports.duplicate_gate_report, reports.DUPLICATE_GATE_REPORT_SQL),
     (reports.reject_reason_log, reports.REJECT_REASON_LOG_SQL),
+    (reports.item_price_history_daily, reports.ITEM_PRICE_HISTORY_DAILY_SQL),
     (reports.orphan_item_clicks, reports.ORPHAN_ITEM_CLICKS_SQL),
     (reports.raw_missing_profile, reports.RAW_MISSING_PROFILE_SQL),
     (reports.unparsed_time_values, reports.UNPARSED_TIME_VALUES_SQL),
