@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CLICK_TIME_FORMAT = "M/d/yyyy H:m"
 # Month/day/year hour:minute; one or two digits except the four-digit year.
 CLICK_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
 
@@ -22,17 +23,17 @@ _SECONDS_PER_DAY = 86400
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def parse_click_time(c: Column | str, pattern: str = CLICK_TIME_PATTERN) -> Column:
-    """Parse click time text to a UTC timestamp; anything else gives NULL.
+def parse_click_time(c: Column | str, time_format: str = CLICK_TIME_FORMAT) -> Column:
+    """Parse time text without a zone to a UTC timestamp; anything else gives NULL.
 
-    ``pattern`` fixes the accepted shape (digits and separators only); the
-    text is then parsed with an explicit ``+0000`` offset appended, so the
-    instant does not depend on the session time zone, and impossible dates or
-    times give NULL instead of raising.
+    ``time_format`` is a Spark datetime pattern.  The text is parsed with an
+    explicit ``+0000`` offset appended, so the instant does not depend on the
+    session time zone, and impossible dates or times give NULL instead of
+    raising.  In the default format the text must also match ``CLICK_TIME_PATTERN``.
     """
     text = F.col(c) if isinstance(c, str) else c
-    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("M/d/yyyy H:m Z"))
-    return F.when(text.rlike(pattern), parsed)
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{time_format} Z"))
+    return F.when(text.rlike(CLICK_TIME_PATTERN), parsed) if time_format == CLICK_TIME_FORMAT else parsed
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmill.functions import missing_count, parse_click_time, timestamp_literal
+from clickmill.functions.times import CLICK_TIME_FORMAT
 from clickmill.schemas import SPARSE_SHARE
 
 _MISSING = "__missing_cells"
@@ -106,9 +107,11 @@ def cast_columns(df: DataFrame, types: Mapping[str, T.DataType], lenient: bool =
     return df.select(*out)
 
 
-def parse_event_time(df: DataFrame, column: str = "event_timestamp") -> DataFrame:
-    """Replace click time text with a timestamp; unparseable text becomes NULL."""
-    return df.withColumn(column, parse_click_time(column))
+def parse_event_time(
+    df: DataFrame, column: str = "event_timestamp", time_format: str = CLICK_TIME_FORMAT
+) -> DataFrame:
+    """Replace time text in ``time_format`` with a timestamp; unparseable text becomes NULL."""
+    return df.withColumn(column, parse_click_time(column, time_format))
 
 
 def lowercase_column(df: DataFrame, column: str) -> DataFrame:

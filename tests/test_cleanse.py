@@ -2,7 +2,16 @@
 
 import datetime as dt
 
-from clickmill.operators.cleanse import drop_null_keys, fill_defaults, lowercase_column, remove_incomplete_rows, split_sparse
+from pyspark.sql import functions as F
+
+from clickmill.operators.cleanse import (
+    drop_null_keys,
+    fill_defaults,
+    lowercase_column,
+    parse_event_time,
+    remove_incomplete_rows,
+    split_sparse,
+)
 from clickmill.plans import load
 from clickmill.schemas import CLICK_COLUMNS, CLICK_DEFAULTS, CLICK_LOG_SCHEMA, ITEM_DEFAULTS
 
@@ -98,3 +107,9 @@ def test_group_median_matches_statistics(spark):
     got = {r.g: r.median for r in group_median(df, "g", "v").collect()}
     for g in "abc":
         assert got[g] == statistics.median([v for k, v in rows if k == g])
+
+
+def test_event_time_in_another_format(spark):
+    rows = spark.createDataFrame([("2026-04-09 07:05:30",), ("4/9/2026 7:05",), ("2026-02-30 00:00:00",), (None,)], "t string")
+    parsed = parse_event_time(rows, "t", "yyyy-MM-dd HH:mm:ss").select(F.date_format("t", "yyyy-MM-dd HH:mm:ss")).collect()
+    assert [row[0] for row in parsed] == ["2026-04-09 07:05:30", None, None, None]
