@@ -2,11 +2,11 @@
 
 A document is its set of word shingles; documents are linked when the Jaccard
 similarity of their sets reaches a threshold.  Candidates come from trees.  In
-each tree a node selects minwise tokens, and a document branches to the child
-named by its own token there; similar documents mostly take the same branch.
-Nodes branch until they are small, then all their documents are compared on
-full sets.  Independent trees are repeated until a link is missed less than once
-in ten million.
+each tree a document branches to the child named by its own minwise tokens;
+similar documents mostly take the same branch.  Independent trees are repeated
+until a link of 80 % or more is missed less than once in ten million.  Small nodes
+are compared on full sets.  Documents of large nodes, such as pages of one
+template, branch once more, by each of their rarest shingles; this loses no link.
 
 Documents with equal sets are joined first and enter the trees as one.  A node
 reports only the links that hold its groups together, so its output is never
@@ -20,7 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.llm.words import mix, shingle_set, signed, text_column
@@ -28,13 +28,15 @@ from clickmill.operators.graph import connected_components
 from clickmill.sources.workspace import stage_parquet
 
 TREES = 16
-#: Minwise tokens of a document: two for the first branching of each tree, reused further down.
+#: Minwise tokens of a document: two for each tree.
 TOKENS = 2 * TREES
 #: A node is compared when it is within both bounds; they keep its sets under some 50 MB.
 NODE_DOCUMENTS = 2000
 NODE_SHINGLES = 4_000_000
-#: Nodes this deep hold documents that branching cannot tell apart; their blocks are compared in pairs.
-MAX_DEPTH = 10
+#: A shingle is rare if at most so many documents of large nodes hold it.
+RARE = 200
+#: Shingles are counted by their hash in so many buckets; a shared bucket only makes a shingle seem less rare.
+BUCKETS = 1 << 20
 
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -73,53 +75,94 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(described, "doc bigint, size bigint, mark bigint, mark2 bigint, tokens array<int>")
 
 
-def _leaves(sets: DataFrame, percent: int) -> DataFrame:
+def _by_size(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members (node, doc) of nodes that are ready to be compared, and the nodes that are too large."""
+    nodes = members.groupBy("node").agg(
+        F.count(F.lit(1)).alias("docs"), F.sum("size").alias("shingles"),
+        F.sum(F.xxhash64("doc") % F.lit(1 << 40)).alias("content"),
+    ).filter("docs > 1")
+    nodes = stage_parquet(nodes, "tree-node-sizes")
+    fits = (F.col("docs") <= NODE_DOCUMENTS) & (F.col("shingles") <= NODE_SHINGLES)
+    # Nodes with the same documents need one comparison only.
+    small = nodes.filter(fits).groupBy("docs", "shingles", "content").agg(F.min("node").alias("node"))
+    return members.join(small.select("node"), "node").select("node", "doc"), nodes.filter(~fits).select("node")
+
+
+def _leaves(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Branch all sets down the trees; returns (node, doc) for nodes that are ready to be compared."""
     roots = F.explode(F.array(*[
         F.xxhash64(F.lit(t), F.get("tokens", F.lit(2 * t)), F.get("tokens", F.lit(2 * t + 1))) for t in range(TREES)
     ]))
     members = stage_parquet(sets.select(roots.alias("node"), "doc", "size"), "tree-nodes")
-    ready = []
-    for depth in range(MAX_DEPTH + 1):
-        nodes = members.groupBy("node").agg(
-            F.count(F.lit(1)).alias("docs"), F.sum("size").alias("shingles"),
-            F.sum(F.xxhash64("doc") % F.lit(1 << 40)).alias("content"),
-        ).filter("docs > 1")
-        nodes = stage_parquet(nodes, "tree-node-sizes")
-        fits = (F.col("docs") <= NODE_DOCUMENTS) & (F.col("shingles") <= NODE_SHINGLES)
-        # Nodes of different trees with the same documents need one comparison only.
-        small = nodes.filter(fits).groupBy("docs", "shingles", "content").agg(F.min("node").alias("node"))
-        ready.append(members.join(small.select("node"), "node").select("node", "doc"))
-        large = nodes.filter(~fits)
-        if large.isEmpty():
-            break
-        if depth == MAX_DEPTH:
-            ready.append(_block_pairs(members, large))
-            break
-        # A node selects one token, and a second one often enough to make up for similar sets that part here.
-        choice = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(TOKENS)).cast("int")
-        second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS)).cast("int")
-        both = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(percent)) < 100 - percent
-        branches = F.array_compact(F.array(
-            F.xxhash64("node", choice, F.get("tokens", choice)),
-            F.when(both & (choice != second), F.xxhash64("node", second, F.get("tokens", second))),
-        ))
-        members = stage_parquet(
-            members.join(large.select("node"), "node").join(sets.select("doc", "tokens"), "doc")
-            .select(F.explode(branches).alias("node"), "doc", "size"), "tree-nodes")
-    leaves = ready[0]
-    for more in ready[1:]:
-        leaves = leaves.unionByName(more)
-    return leaves
-
-
-def _block_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Deal each large node's documents to blocks and make a node of every two blocks."""
-    load = F.greatest(F.col("docs") / NODE_DOCUMENTS, F.col("shingles") / NODE_SHINGLES)
-    dealt = members.join(large.select("node", F.ceil(load * 2).cast("int").alias("blocks")), "node")
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = dealt.select("node", "doc", own.alias("own"), others)
+    ready, large = _by_size(members)
+    if large.isEmpty():
+        return ready
+    crowded = members.join(large, "node")
+    texts = stage_parquet(docs.join(crowded.select("doc").distinct(), "doc"), "crowded-documents")
+    branches = stage_parquet(_rare_branches(texts, words, percent), "rare-shingles")
+    rare = branches.select(F.explode("nodes").alias("node"), "doc", "size")
+    rare_ready, rare_large = _by_size(rare)
+    # Links without a common rare shingle are left; both ends have a value of "plain" and one has true.
+    left = crowded.join(branches.filter("plain IS NOT NULL").select("doc", "plain"), "doc")
+    left = left.unionByName(rare.join(rare_large, "node").withColumn("plain", F.lit(True)))
+    return ready.unionByName(rare_ready).unionByName(_block_pairs(left))
+
+
+def _rare_branches(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per document: its size, a node for each of its rarest shingles, and whether it is plain.
+
+    With shingles ordered from rare to common, linked sets share one among the first
+    ``100 - percent`` per cent of each, plus one.  If that one is common, they share no
+    rare shingle at all, so the rare ones of both must fit into the part in which
+    linked sets may differ, and one of the two is plain: its rare shingles take at
+    most half of that part.  ``plain`` is null if the first shingles are all rare.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in text_column(batch, "text"):
+                np.add.at(found, shingle_set(text, words) % np.uint64(BUCKETS), 1)
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], ["bucket", "docs"])
+
+    counts = texts.mapInArrow(counted, "bucket bigint, docs bigint").groupBy("bucket").agg(
+        F.sum("docs").alias("docs")).filter("docs > 1").toArrow()
+    holders = np.ones(BUCKETS, np.int64)
+    holders[counts["bucket"].to_numpy()] = counts["docs"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(holders)
+
+    def branched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, nodes, plain = [], [], []
+            for text in text_column(batch, "text"):
+                shingles = shingle_set(text, words)
+                held = shared.value[shingles % np.uint64(BUCKETS)]
+                size, rare = len(shingles), int((held <= RARE).sum())
+                first = np.argsort(held, kind="stable")[: size * (100 - percent) // 100 + 1]
+                sizes.append(size)
+                nodes.append(signed(shingles[first[(held[first] > 1) & (held[first] <= RARE)]]))
+                plain.append(2 * percent * rare <= (100 - percent) * (size - rare) if rare < len(first) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.list_(pa.int64())),
+                 pa.array(plain, pa.bool_())], ["doc", "size", "nodes", "plain"])
+
+    return texts.mapInArrow(branched, "doc bigint, size bigint, nodes array<bigint>, plain boolean")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal each node's documents to blocks and make a node of every two blocks of which one is plain."""
+    def blocks(kind: Column) -> Column:
+        documents, shingles = F.count(F.when(kind, 1)), F.sum(F.when(kind, F.col("size")))
+        return F.ceil(2 * F.greatest(documents / NODE_DOCUMENTS, shingles / NODE_SHINGLES)).cast("int")
+
+    plain = F.col("plain")
+    counts = members.groupBy("node").agg(blocks(plain).alias("plains"), blocks(~plain).alias("others"))
+    dealt = members.join(counts.filter("plains > 0"), "node")
+    number = F.xxhash64("doc")
+    own = F.when(plain, F.pmod(number, F.col("plains"))).otherwise(
+        F.col("plains") + F.pmod(number, F.greatest("others", F.lit(1)))).cast("int")
+    reach = F.col("plains") + F.when(plain, F.col("others")).otherwise(0)
+    pairs = dealt.select("node", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), reach - 1)).alias("other"))
     return pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc")
 
 
@@ -208,7 +251,7 @@ def group_near_duplicates(
     classes = described.groupBy(*marks).agg(F.min("doc").alias("first"))
     firsts = described.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi").filter("size > 0")
     firsts = stage_parquet(firsts.select("doc", "size", "tokens"), "distinct-sets")
-    links = stage_parquet(_links(rows, _leaves(firsts, percent), words, percent).distinct(), "links")
+    links = stage_parquet(_links(rows, _leaves(rows, firsts, words, percent), words, percent).distinct(), "links")
     groups = connected_components(links)
     grouped = classes.join(groups.select(F.col("node").alias("first"), "label"), "first", "left").select(
         *marks, F.coalesce("label", "first").alias("component_id"))
