@@ -151,7 +151,9 @@ class ItemIndex:
         after = np.where(keys[following] == keys + len(self.keys), sums[following], 0.0)
         slots, items = keys // len(self.keys), keys % len(self.keys)
         needed = self.needed[items]
-        return np.unique(np.concatenate([slots[sums + after >= needed], slots[(sums >= needed)]]))
+        # An item may begin in the slot before its strongest terms, with words that many items have.
+        before = (slots[sums >= needed] - 1).clip(min=0)
+        return np.unique(np.concatenate([slots[sums + after >= needed], before]))
 
     def matches(self, text: bytes) -> list[Match]:
         """The verified items of a whole text, each where it scores best."""
