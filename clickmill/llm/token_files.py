@@ -46,10 +46,12 @@ class WordEncoder:
     Byte-level tokenizers never join text across a single space before a visible
     character, and a token holds that space only as its first character.  So words
     can be encoded apart from their texts, many in a row, and told apart again.
+    With ``plain`` the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = plain
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
