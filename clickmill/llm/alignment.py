@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from clickmill.llm.token_files import WordEncoder
 from clickmill.llm.vocabulary import tokenizer_file
 from clickmill.sources.workspace import work_folder
 
 #: Steps of a piece of the merge.
 PIECE_STEPS = 1 << 16
 #: Text of the documents that share a list of linked pairs; a longer document has one of its own.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
+#: Words that a worker remembers before it starts afresh; about 100 MB.
+MAX_WORDS = 300_000
 
 
 def cuts_on_diagonals(one: np.ndarray, other: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -82,35 +86,60 @@ def _piece_entries(model: SentencePieceProcessor) -> list[bytes]:
             for number, piece in enumerate(pieces)]
 
 
-class Aligner:
-    """Encodes texts with a byte-level BPE file (A) and a SentencePiece model (B) and aligns the tokens."""
+class WordTokens(dict):
+    """The ids of texts under a byte-level BPE file (A) and a SentencePiece model (B).
+
+    No token of either joins text across a single space before a visible character, so
+    words are encoded apart.  As a dict this remembers the ids of words, packed as
+    32-bit integers, and None for words that their tokens do not spell.
+    """
 
     def __init__(self, byte_level: str, pieces: str):
-        self._encode = WordEncoder(byte_level, plain=True)
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(byte_level)
+        self._tokenizer.encode_special_tokens = True
         self._model = SentencePieceProcessor(model_file=pieces)
         self.entries = _byte_level_entries(byte_level), _piece_entries(self._model)
+        inner = any(re.search(r"[^ ] \S", entry.decode(errors="replace")) for entries in self.entries for entry in entries)
+        self._uneven = re.compile(r"(?s)." if inner else r"^ | (?:\s|\Z)")
+
+    def _encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """The ids of texts that each follow a space."""
+        spaced = [" " + text for text in texts]
+        ours = (found.ids for found in self._tokenizer.encode_batch_fast(spaced, add_special_tokens=False))
+        for text, *sides in zip(spaced, ours, self._model.encode(texts, num_threads=1)):
+            spelled = all(b"".join(map(entries.__getitem__, ids)) == text.encode()
+                          for entries, ids in zip(self.entries, sides))
+            yield tuple(np.array(ids, np.int32).tobytes() for ids in sides) if spelled else None
+
+    def of_texts(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """The ids of each text on both sides; none for empty texts and those that their tokens do not spell."""
+        split = [None if self._uneven.search(text) else text.split(" ") for text in texts]
+        if len(self) > MAX_WORDS:
+            self.clear()
+        new = list(set(chain.from_iterable(filter(None, split))) - self.keys())
+        self.update(zip(new, self._encode(new)))
+        for text, words in zip(texts, split):
+            found = list(map(self.__getitem__, words)) if words else list(self._encode([text]))
+            yield tuple(map(b"".join, zip(*found))) if text and None not in found else (b"", b"")
+
+
+class Aligner:
+    """Encodes texts with both tokenizers and aligns the tokens."""
+
+    def __init__(self, byte_level: str, pieces: str):
+        self._tokens = WordTokens(byte_level, pieces)
+        self.entries = self._tokens.entries
         self._sizes = [np.fromiter(map(len, entries), np.int64, len(entries)) for entries in self.entries]
         # Each id followed by what comes after it in the list of groups: more of its side, or the next side or group.
         self._written = [np.array([f"{number}{mark}" for mark in marks for number in range(len(entries))], object)
                          for entries, marks in zip(self.entries, (",|", ",;"))]
 
-    def _tokens(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The ids of each text on both sides; none for texts that their tokens do not spell."""
-        texts = [text or "" for text in texts.to_pylist()]
-        ours = list(self._encode(pa.array([" " + text for text in texts], pa.string())))
-        theirs = self._model.encode(texts, num_threads=1)
-        for at, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if not text or any(b"".join(map(entries.__getitem__, ids)) != whole
-                               for entries, ids in zip(self.entries, (ours[at].tolist(), theirs[at]))):
-                ours[at] = theirs[at] = []
-        return ours, theirs
-
     def align(self, texts: pa.Array) -> dict[str, np.ndarray | list]:
         """For each text its numbers of tokens, groups and links and a digest of its groups; the links of all, in turn."""
-        sides = self._tokens(texts)
-        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in sides]
-        ids = [np.concatenate([*side, np.empty(0, np.int64)]).astype(np.int64) for side in sides]
+        sides = list(zip(*self._tokens.of_texts([text or "" for text in texts.to_pylist()])))
+        counts = [np.fromiter(map(len, side), np.int64, len(side)) // 4 for side in sides]
+        ids = [np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in sides]
         # Texts lie end to end, so the end of a text is an end on both sides.
         cuts = common_ends(*(np.cumsum(size[side]) for size, side in zip(self._sizes, ids)))
         widths = [np.diff(cut, prepend=0) for cut in cuts]
@@ -171,13 +200,14 @@ def align_chunks(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
             sizes = [len(value.as_buffer() or b"") for value in batch.column(1).cast(pa.binary())]
             for part in (batch.slice(*run) for run in _chunks(sizes)):
                 found = aligner.align(part.column(1))
-                listed, places = np.unique(found["links"], return_inverse=True)
+                coded = pa.array(found["links"]).dictionary_encode()
+                listed, places = coded.dictionary, coded.indices.to_numpy()
                 owner = np.repeat(np.arange(part.num_rows), found["n_links"])
-                held = np.unique(owner * len(listed) + places) % max(len(listed), 1)
+                held = pa.array(owner * len(listed) + places).unique().to_numpy() % max(len(listed), 1)
                 counts = [pa.array([found[name]], pa.list_(pa.int64())) for name in ("n_a", "n_b", "n_groups", "n_links")]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([part.column(0)], pa.list_(part.column(0).type)), *counts,
-                     pa.array([found["digests"]], pa.list_(pa.string())), pa.array([listed], pa.list_(pa.int64())),
+                     pa.array([found["digests"]], pa.list_(pa.string())), pa.array([listed.to_numpy()], pa.list_(pa.int64())),
                      pa.array([np.bincount(held, minlength=len(listed))], pa.list_(pa.int64())),
                      pa.array([places.astype(np.int32).tobytes()], pa.binary())],
                     ["chunk", "keys", "n_a", "n_b", "n_groups", "n_links", "digests", "pairs", "pair_docs", "links"])
@@ -216,11 +246,12 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, key: str = "d
     chunks = align_chunks(docs, byte_level, pieces, key, text)
     size = SentencePieceProcessor(model_file=pieces).get_piece_size()
     counts = count_pairs(chunks, size).select("pair", "docs", "best")
-    wanted = chunks.select(F.col("chunk").alias("asked_by"), F.explode("pairs").alias("pair")).join(counts, "pair")
+    wanted = chunks.select(F.col("chunk").alias("asked_by"), F.posexplode("pairs").alias("place", "pair")).join(
+        counts, "pair")
     names = ["n_a", "n_b", "n_groups", "n_links"]
 
     def judged(documents: pa.Table, pairs: pa.Table) -> pa.Table:
-        pairs = pairs.sort_by("pair")
+        pairs = pairs.sort_by("place")
         links = np.frombuffer(documents.column("links")[0].as_buffer(), np.int32)
         numbers = {name: documents.column(name)[0].values for name in names}
         ends = np.cumsum(numbers["n_links"].to_numpy())

@@ -24,12 +24,27 @@ from sentencepiece import SentencePieceProcessor
 from clickmill.llm.vocabulary import tokenizer_file
 
 SPACE = "▁"
-#: Words and pairs of tokens that a worker remembers before it starts afresh; about 200 MB.
-MAX_WORDS = 500_000
-MAX_PAIRS = 1_000_000
+#: Words and pairs of tokens that a worker remembers before it starts afresh; about 150 MB.
+MAX_WORDS = 300_000
+MAX_PAIRS = 500_000
 #: Longer words hardly come again, so they are not remembered.
 MAX_WORD_CHARS = 64
 NEVER = float("-inf")
+#: Texts that are held as ids at a time; each list of them goes to Spark at once.
+ROWS_AT_ONCE = 500
+
+
+class PackedTokens(dict):
+    """The id of each piece as a 32-bit integer; for a character without a piece, the ids of its bytes."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self._bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        if not all(map(model.is_byte, self._bytes)):
+            raise ValueError("the model has no pieces for single bytes")
+        super().__init__((model.id_to_piece(i), np.int32(i).tobytes()) for i in range(model.get_piece_size()))
+
+    def __missing__(self, character: str) -> bytes:
+        return np.array([self._bytes[byte] for byte in character.encode()], np.int32).tobytes()
 
 
 class PieceEncoder(dict):
@@ -43,23 +58,21 @@ class PieceEncoder(dict):
         model = SentencePieceProcessor(model_file=path)
         plain = [i for i in range(model.get_piece_size())
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self._ids = {model.id_to_piece(i): i for i in plain}
         self._scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
-        self._bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(model.is_byte, self._bytes)):
-            raise ValueError(f"{path} has no pieces for single bytes")
-        characters = set("".join(self._ids))
+        characters = set("".join(self._scores))
+        self._packed = PackedTokens(model)
         # Words can be encoded apart if no piece goes on with a space after another character.
         # A character that is in no piece is a word of its own.
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
+        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._scores)
         known = re.escape("".join(sorted(characters - {SPACE} if apart else characters)))
         self._word = re.compile(f"(?s){SPACE}*[{known}]+|{SPACE}+|." if apart else f"(?s)[{known}]+|.")
         self._growths: dict[str, list[tuple[float, str, str]]] = {}
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._follows: set[tuple[str, str]] = set()
+        self._clashes: set[tuple[str, str]] = set()
         self._automaton = Automaton()
-        for piece in {*characters, *self._ids}:
+        for piece in {*characters, *self._scores}:
             if len(self._growth(piece)[-1][1]) == len(piece):
-                self._automaton.add_word(piece, piece)
+                self._automaton.add_word(piece, (len(piece), piece))
         self._automaton.make_automaton()
 
     def _growth(self, piece: str) -> list[tuple[float, str, str]]:
@@ -92,33 +105,30 @@ class PieceEncoder(dict):
             else:
                 right_score, start, _ = next(other)
 
-    def _tokens(self, word: str) -> list[str]:
-        """The tokens of a word."""
-        if len(word) == 1 and word not in self._automaton:
-            return [word]
-        last = [""] + [None] * len(word)
-        pairs = self._pairs
-        for at, piece in self._automaton.iter(word):
-            if last[at + 1] is None:
-                before = last[at + 1 - len(piece)]
-                fits = not before or pairs.get((before, piece))
-                if fits is None:
-                    if len(pairs) > MAX_PAIRS:
-                        pairs.clear()
-                    fits = pairs[before, piece] = self._stay_apart(before, piece)
-                if fits:
-                    last[at + 1] = piece
-        tokens, at = [], len(word)
-        while at:
-            tokens.append(last[at])
-            at -= len(last[at])
-        return tokens[::-1]
+    def _fits(self, before: str, piece: str) -> bool:
+        """Whether a piece can follow the token before it, which is an empty text at the start of a word."""
+        if len(self._follows) + len(self._clashes) > MAX_PAIRS:
+            self._follows.clear()
+            self._clashes.clear()
+        fits = not before or self._stay_apart(before, piece)
+        (self._follows if fits else self._clashes).add((before, piece))
+        return fits
 
     def __missing__(self, word: str) -> bytes:
-        ids = []
-        for token in self._tokens(word):
-            ids += [self._ids[token]] if token in self._ids else [self._bytes[byte] for byte in token.encode()]
-        packed = np.array(ids, np.int32).tobytes()
+        # The last token of each prefix, by the place of its last character; the empty prefix comes at the end.
+        last: list[str | None] = [None] * len(word) + [""]
+        follows, clashes = self._follows, self._clashes
+        for at, (size, piece) in self._automaton.iter(word):
+            if last[at] is None:
+                pair = last[at - size], piece
+                if pair in follows or (pair not in clashes and self._fits(*pair)):
+                    last[at] = piece
+        tokens, at = [], len(word) - 1
+        while at >= 0:
+            token = last[at] or word[at]
+            tokens.append(self._packed[token])
+            at -= len(token)
+        packed = b"".join(reversed(tokens))
         if len(word) <= MAX_WORD_CHARS:
             if len(self) > MAX_WORDS:
                 self.clear()
@@ -142,6 +152,10 @@ def _model(path: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=path)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", end: bool = True) -> DataFrame:
     """Per row of ``docs``: key and ``piece_ids``, the ids of the whole text.
 
@@ -154,7 +168,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         last = np.array([_model(model).eos_id()] if end else [], np.int32).tobytes()
-        for batch in batches:
+        for batch in _slices(batches):
             packed = [encoder.packed(text) + last for text in batch.column(1).to_pylist()]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             ids = np.frombuffer(b"".join(packed), np.int32)
@@ -173,7 +187,7 @@ def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id", ids: str
     """
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _model(model)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [processor.decode(row) if row else "" for row in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["key", "ids", "decoded"])
 
