@@ -30,6 +30,9 @@ MAX_PAIRS = 500_000
 #: Longer words hardly come again, so they are not remembered.
 MAX_WORD_CHARS = 64
 NEVER = float("-inf")
+#: Words with the spaces before them, and texts in which a word may have other than one.
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+UNEVEN = re.compile(f"^ |  | \\Z|{SPACE}")
 #: Texts that are held as ids at a time; each list of them goes to Spark at once.
 ROWS_AT_ONCE = 500
 
@@ -62,10 +65,7 @@ class PieceEncoder(dict):
         characters = set("".join(self._scores))
         self._packed = PackedTokens(model)
         # Words can be encoded apart if no piece goes on with a space after another character.
-        # A character that is in no piece is a word of its own.
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._scores)
-        known = re.escape("".join(sorted(characters - {SPACE} if apart else characters)))
-        self._word = re.compile(f"(?s){SPACE}*[{known}]+|{SPACE}+|." if apart else f"(?s)[{known}]+|.")
+        self._apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._scores)
         self._growths: dict[str, list[tuple[float, str, str]]] = {}
         self._follows: set[tuple[str, str]] = set()
         self._clashes: set[tuple[str, str]] = set()
@@ -105,8 +105,8 @@ class PieceEncoder(dict):
             else:
                 right_score, start, _ = next(other)
 
-    def _fits(self, before: str, piece: str) -> bool:
-        """Whether a piece can follow the token before it, which is an empty text at the start of a word."""
+    def _fits(self, before: str | None, piece: str) -> bool:
+        """Whether a piece can follow the token before it, if there is one."""
         if len(self._follows) + len(self._clashes) > MAX_PAIRS:
             self._follows.clear()
             self._clashes.clear()
@@ -116,6 +116,7 @@ class PieceEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         # The last token of each prefix, by the place of its last character; the empty prefix comes at the end.
+        # None stands for a character that is in no piece: it is a token of its own that nothing joins.
         last: list[str | None] = [None] * len(word) + [""]
         follows, clashes = self._follows, self._clashes
         for at, (size, piece) in self._automaton.iter(word):
@@ -139,7 +140,13 @@ class PieceEncoder(dict):
         """All ids of a text, as 32-bit integers."""
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, self._word.findall(SPACE + text.replace(" ", SPACE))))
+        if not self._apart:
+            words = [SPACE + text.replace(" ", SPACE)]
+        elif UNEVEN.search(text):
+            words = WORD.findall(SPACE + text.replace(" ", SPACE))
+        else:
+            words = (SPACE + text.replace(" ", " " + SPACE)).split(" ")
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
