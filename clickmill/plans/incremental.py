@@ -1,11 +1,4 @@
-"""Incremental loads: merge later-landed clicks, change feeds, and date reprocessing.
-
-The final table is kept as immutable Parquet versions: a merge reads the
-current version and writes the next one, so a reader never sees a half-merged
-table and a failed or repeated merge leaves a consistent version behind.  Only
-keys touched by the increment are recomputed; the rest of the table is carried
-over unchanged, with its load times.
-"""
+"""Incremental loads: merge later-landed clicks, change feeds, and date reprocessing."""
 
 from __future__ import annotations
 
@@ -15,20 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions import timestamp_literal, whole_seconds
-from clickmill.operators.dedup import winners
+from clickmill.functions import timestamp_literal
 from clickmill.operators.quality import assert_gates, conform_to_contract
 from clickmill.plans import load
 from clickmill.plans.sql_base import stage_sql, stages_over
 from clickmill.plans.tables import Inputs
-from clickmill.schemas import (
-    CLICK_COLUMNS,
-    CLICK_KEYS,
-    CLICK_WINNER_ORDER,
-    FINAL_KEYS,
-    FINAL_RENAMES,
-    FINAL_TABLE,
-)
+from clickmill.plans.upkeep import final_table_at, merge_clicks, write_first_load
+from clickmill.schemas import FINAL_KEYS
 from clickmill.sources.sinks import write_partitioned
 
 # Landing instant that splits the click log into an earlier load and an increment.
@@ -45,71 +31,6 @@ def landed_from(raw_clicks: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return raw_clicks.filter(F.col("landed_at") >= timestamp_literal(cutoff))
 
 
-def _click_form(final: DataFrame) -> DataFrame:
-    """The nine click columns of final rows (contract names mapped back)."""
-    return final.select(*[F.col(FINAL_RENAMES.get(c, c)).alias(c) for c in CLICK_COLUMNS])
-
-
-def merge_increment(
-    current: DataFrame,
-    increment_raw_clicks: DataFrame,
-    clean_items: DataFrame,
-    contract: Sequence[tuple[str, str, bool]],
-    load_ts: dt.datetime,
-) -> DataFrame:
-    """The final table after upserting later-landed clicks into ``current``.
-
-    The increment is cleaned like a full load.  For each key it touches, the
-    new winner is the greater of the current row and the increment's winner
-    (the winner order is a maximum, so this equals a full rebuild).  A touched
-    row keeps its load time when its other columns did not change and gets
-    ``load_ts`` otherwise; untouched rows are carried over as they are.
-    Merging the same increment again gives the same table.
-    """
-    increment = load.clean_clicks(increment_raw_clicks).kept
-    touched = increment.select(*CLICK_KEYS)
-    current_touched = current.join(touched, FINAL_KEYS, "left_semi")
-    untouched = current.join(touched, FINAL_KEYS, "left_anti")
-
-    candidates = _click_form(current_touched).unionByName(increment)
-    best = winners(candidates, CLICK_KEYS, CLICK_WINNER_ORDER)
-    rebuilt = load.final_rows(best, clean_items, None, contract)
-
-    compare = [c for c in rebuilt.columns if c not in FINAL_KEYS]
-    old = current_touched.select(
-        *[F.col(k).alias(f"__old_{k}") for k in FINAL_KEYS],
-        *[F.col(c).alias(f"__old_{c}") for c in compare],
-        F.col("record_load_ts").alias("__old_ts"),
-    )
-    on = [rebuilt[k] == old[f"__old_{k}"] for k in FINAL_KEYS]
-    joined = rebuilt.join(old, on, "left")
-    same = F.lit(True)
-    for c in compare:
-        same = same & F.col(c).eqNullSafe(F.col(f"__old_{c}"))
-    stamped = joined.select(
-        *rebuilt.columns,
-        F.when(F.col("__old_ts").isNotNull() & same, F.col("__old_ts"))
-        .otherwise(timestamp_literal(whole_seconds(load_ts)))
-        .alias("record_load_ts"),
-    )
-    merged = untouched.unionByName(conform_to_contract(stamped, contract, enforce_not_null=False))
-    return conform_to_contract(merged, contract, enforce_not_null=False)
-
-
-def write_version(df: DataFrame, path: str, gate: bool = True) -> DataFrame:
-    """Write rows as a new table version, gate the written files, and return the version.
-
-    The rows are computed once, by the write; the gates then read the written
-    files.  A version that fails a gate raises and is never handed out, so the
-    previous version stays the current one.
-    """
-    df.write.mode("overwrite").parquet(path)
-    written = df.sparkSession.read.parquet(path)
-    if gate:
-        assert_gates(written, FINAL_KEYS, table_name=FINAL_TABLE)
-    return written
-
-
 def final_table_incremental_merge(
     spark: SparkSession,
     folder: str,
@@ -121,18 +42,15 @@ def final_table_incremental_merge(
 
     The first load is stamped ``first_load_ts`` (default: the cutoff) and
     changed or new rows of the merge ``merge_ts`` (default: the inputs' landing
-    watermark).  Both versions are gated before they are written.
+    watermark).  Both are gated before they are committed.
     """
     inputs = Inputs(spark, folder)
-    t1 = first_load_ts or cutoff
-    t2 = merge_ts or inputs.load_time
+    table = final_table_at(spark, load.work_folder(spark, "final-table"), inputs.contract)
     first_clicks = load.clean_clicks(landed_before(inputs.raw_clicks, cutoff)).kept
-    first = load.final_rows(first_clicks, inputs.items.kept, t1, inputs.contract)
-    root = load.work_folder(spark, "final-versions")
-    v1 = write_version(first, f"{root}/v1")
-    merged = merge_increment(v1, landed_from(inputs.raw_clicks, cutoff), inputs.items.kept, inputs.contract, t2)
-    v2 = write_version(merged, f"{root}/v2")
-    return conform_to_contract(v2, inputs.contract, enforce_not_null=True)
+    write_first_load(table, load.final_rows(first_clicks, inputs.items.kept, first_load_ts or cutoff, inputs.contract))
+    later = landed_from(inputs.raw_clicks, cutoff)
+    merge_clicks(table, later, inputs.items.kept, inputs.contract, merge_ts or inputs.load_time)
+    return conform_to_contract(table.read(), inputs.contract, enforce_not_null=True)
 
 
 def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -131,13 +131,14 @@ STAGE_NAMES = [
 ]
 
 
-def stages_over(prefix: str, clicks_source: str) -> str:
-    """The stage expressions over another click source, every name prefixed; no leading WITH."""
+def stages_over(prefix: str, clicks_source: str, items_source: str = "item_catalog") -> str:
+    """The stage expressions over other sources, every name prefixed; no leading WITH."""
     import re
 
     body = LOAD_STAGES_SQL.strip()
     assert body.startswith("WITH ")
     body = body[len("WITH "):]
     body = body.replace("FROM click_log\n), keyed_clicks", f"FROM {clicks_source}\n), keyed_clicks", 1)
+    body = body.replace("FROM item_catalog WHERE item_id IS NOT NULL", f"FROM {items_source} WHERE item_id IS NOT NULL", 1)
     pattern = re.compile(r"\b(" + "|".join(STAGE_NAMES) + r")\b")
     return pattern.sub(lambda m: prefix + m.group(1), body)
