@@ -122,7 +122,7 @@ def _read_record(file: BinaryIO, at: int) -> tuple[Record, int] | None:
     head, _, block = bytes(data).partition(b"\r\n\r\n")
     fields = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     headers = {name.strip().lower(): value.strip() for name, _, value in fields}
-    return Record(headers, block[: int(headers["content-length"])]), at + used - len(unpacker.unused_data)
+    return Record(headers, block[: int(headers.get("content-length", len(block)))]), at + used - len(unpacker.unused_data)
 
 
 def read_range(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
@@ -149,7 +149,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
 
     One row per response or revisit: record_id, url, record_type, payload_bytes,
     payload_digest, refers_to and html (null for a revisit).  The payload's size and
-    digest are computed from a response's payload and taken from a revisit's headers.
+    digest are computed from a response's payload and taken from a revisit's headers;
+    they are null if those do not give them or give another kind of digest.
     """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes)))
     ranges = files.select("path", starts.alias("start"))
@@ -170,9 +171,11 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
                 if kind == "response":
                     size, digest = len(payload), hashlib.sha256(payload).hexdigest()
                 else:
-                    size = int(re.search(rb"(?i)content-length: *(\d+)", http)[1])
-                    digest = headers["warc-payload-digest"].removeprefix("sha256:")
-                yield (headers["warc-record-id"], headers.get("warc-target-uri"), kind, size, digest,
+                    stated = re.search(rb"(?im)^content-length: *(\d+)", http)
+                    size = int(stated[1]) if stated else None
+                    stated = re.fullmatch(r"(?i)sha-?256:([0-9a-f]{64})", headers.get("warc-payload-digest", ""))
+                    digest = stated[1].lower() if stated else None
+                yield (headers.get("warc-record-id"), headers.get("warc-target-uri"), kind, size, digest,
                        headers.get("warc-refers-to"), payload.decode("utf-8", "replace") if kind == "response" else None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
