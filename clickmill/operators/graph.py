@@ -82,7 +82,7 @@ def pagerank(
 
     The rank of nodes without out-edges is spread evenly over all nodes, so
     ranks sum to 1.  Iterates until the largest relative change of a rank is
-    below ``tol``.
+    below ``tol``.  Without edges there are no ranks.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
@@ -90,6 +90,8 @@ def pagerank(
     norm = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(0.0))
     has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     while True:

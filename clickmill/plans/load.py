@@ -276,4 +276,11 @@ def run_load(
     staged = stage(rows, f"{work}/final")
     assert_gates(staged, FINAL_KEYS, table_name=FINAL_TABLE)
     sink.overwrite(conform_to_contract(staged, contract, enforce_not_null=True), FINAL_TABLE)
-    return conform_to_contract(sink.read(spark, FINAL_TABLE), contract, enforce_not_null=False)
+    return conform_to_contract(sink.read(spark, FINAL_TABLE, "event_d", event_days(staged)), contract, enforce_not_null=False)
+
+
+def event_days(final: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """The first and last event date of final rows, leaving out undated rows; None without any."""
+    undated = CLICK_DEFAULTS["event_timestamp"].date()
+    first, last = final.filter(F.col("event_d") != F.lit(undated)).agg(F.min("event_d"), F.max("event_d")).first()
+    return (first, last) if first else None

@@ -276,7 +276,7 @@ def overwrite_table_load(
     rows = _gated_final(spark, inputs, "final-jdbc")
     for _ in range(2):
         sink.overwrite(rows, table)
-    back = sink.read(spark, table)
+    back = sink.read(spark, table, "event_d", load.event_days(rows))
     return conform_to_contract(back, inputs.contract, enforce_not_null=False)
 
 

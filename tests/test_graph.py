@@ -113,3 +113,7 @@ def test_item_transitions_split_long_sessions(spark):
     want = {k: (t, len(ss)) for k, (t, ss) in expected.items()}
     got = {(r.from_item, r.to_item): (r.transitions, r.sessions) for r in item_transitions(df).collect()}
     assert got == want
+
+
+def test_pagerank_without_edges(spark):
+    assert pagerank(spark.createDataFrame([], "src string, dst string, weight int")).count() == 0

@@ -65,3 +65,15 @@ def test_parquet_sink_round_trip(spark, tmp_path):
     sink.overwrite(df, "t")
     sink.overwrite(df.limit(0), "t")
     assert sink.read(spark, "t").count() == 0
+
+
+def test_database_table_is_read_by_several_tasks(spark):
+    """Made-up rows over ten days, with one far outside them and one undated."""
+    days = [dt.date(2026, 4, 1) + dt.timedelta(days=n) for n in range(10)]
+    rows = [(n, day) for n, day in enumerate([*days, *days, dt.date(1999, 1, 1), None])]
+    sink = JdbcSink("jdbc:derby:memory:several;create=true", DERBY, num_partitions=4)
+    sink.overwrite(spark.createDataFrame(rows, "n int, event_d date"), "dated")
+    back = sink.read(spark, "dated", "event_d", (days[0], days[-1]))
+    assert sorted(tuple(row) for row in back.collect()) == rows
+    sizes = back.rdd.glom().map(len).collect()
+    assert len(sizes) == 4 and max(sizes) <= 8
