@@ -62,6 +62,30 @@ def rolling_distinct_visitors(spark: SparkSession, folder: str) -> DataFrame:
         summaries, "department_name", "event_d", {"visitors_7d_est": 7, "visitors_30d_est": 30})
 
 
+def orders_by_touch_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and their value per traffic source: of the visitor's first touch, and of the order itself.
+
+    A visitor without an id or a dated click counts by the order's own source.
+    """
+    inputs = Inputs(spark, folder)
+    rows = stage_parquet(load.joined_rows(inputs.clicks.kept, inputs.items.kept), "joined-rows")
+    undated = timestamp_literal(CLICK_DEFAULTS["event_timestamp"])
+    touch = F.struct("event_timestamp", "id", "session_id", "item_id")
+    firsts = rows.filter(F.col("visitor_id").isNotNull() & (F.col("event_timestamp") != undated)).groupBy("visitor_id").agg(
+        F.min_by("redirection_source", touch).alias("first_source"))
+    orders = rows.filter("is_order_placed").join(firsts, "visitor_id", "left")
+    value = F.when(F.col("item_price") >= 0, F.col("item_price")).otherwise(0.0)
+    credits = F.explode(F.array(
+        F.struct(F.coalesce("first_source", "redirection_source").alias("source"), F.lit(True).alias("first")),
+        F.struct(F.col("redirection_source").alias("source"), F.lit(False).alias("first")))).alias("credit")
+    credited = orders.select(credits, value.alias("value"))
+    first = F.col("credit.first")
+    return credited.groupBy(F.col("credit.source").alias("redirection_source")).agg(
+        F.count_if(first).alias("first_touch_orders"), F.count_if(~first).alias("last_touch_orders"),
+        F.sum(F.when(first, F.col("value")).otherwise(0.0)).alias("first_touch_value"),
+        F.sum(F.when(~first, F.col("value")).otherwise(0.0)).alias("last_touch_value"))
+
+
 # Reference SQL (DuckDB): the plain range joins that the jobs above avoid.
 CLICKS_WITH_ITEM_AT_EVENT_TIME_SQL = stage_sql(f"""
 , versions AS ({ITEM_VERSION_HISTORY_SQL})
@@ -87,3 +111,18 @@ PEAK_CONCURRENT_SESSIONS_SQL = stage_sql("""
 )
 SELECT device_type, hour_start, max(n) AS peak_sessions FROM counted GROUP BY ALL
 """)
+ORDERS_BY_TOUCH_SOURCE_SQL = stage_sql("""
+, firsts AS (
+  SELECT visitor_id, redirection_source AS first_source FROM joined_filled
+  WHERE visitor_id IS NOT NULL AND event_timestamp <> TIMESTAMP '1999-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY visitor_id ORDER BY event_timestamp, id, session_id, item_id) = 1
+), orders AS (
+  SELECT redirection_source AS last_source, coalesce(first_source, redirection_source) AS first_source,
+         CASE WHEN item_price >= 0 THEN item_price ELSE 0 END AS value
+  FROM joined_filled LEFT JOIN firsts USING (visitor_id) WHERE is_order_placed
+)
+SELECT redirection_source, sum(f)::BIGINT AS first_touch_orders, sum(l)::BIGINT AS last_touch_orders,
+       sum(f * value) AS first_touch_value, sum(l * value) AS last_touch_value
+FROM (SELECT first_source AS redirection_source, 1 AS f, 0 AS l, value FROM orders
+      UNION ALL SELECT last_source, 0, 1, value FROM orders) GROUP BY 1
+""")

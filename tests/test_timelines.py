@@ -23,7 +23,8 @@ def after(minutes):
 @pytest.mark.parametrize("job, sql", [
     (timelines.clicks_with_item_at_event_time, timelines.CLICKS_WITH_ITEM_AT_EVENT_TIME_SQL),
     (timelines.peak_concurrent_sessions, timelines.PEAK_CONCURRENT_SESSIONS_SQL),
-], ids=["clicks_with_item_at_event_time", "peak_concurrent_sessions"])
+    (timelines.orders_by_touch_source, timelines.ORDERS_BY_TOUCH_SOURCE_SQL),
+], ids=["clicks_with_item_at_event_time", "peak_concurrent_sessions", "orders_by_touch_source"])
 def test_jobs(spark, scale, job, sql):
     assert assert_same_rows(job(spark, data_dir(scale)), data_dir(scale), sql)
 
