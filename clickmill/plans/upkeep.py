@@ -47,7 +47,7 @@ SECOND_LOAD_TS = dt.datetime(2026, 6, 16, tzinfo=dt.timezone.utc)
 def final_table_at(spark: SparkSession, root: str, contract: Contract) -> DatedTable:
     """The lasting final table under ``root``, in files per event date."""
     schema = T.StructType([T.StructField(name, contract_type(kind)) for name, kind, _ in contract])
-    return DatedTable(spark, root, schema, "event_d", tuple(FINAL_KEYS))
+    return DatedTable(spark, root, schema, "event_d")
 
 
 def click_form(final: DataFrame) -> DataFrame:

@@ -17,20 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmill.sources.sinks import write_partitioned
-
 _FOLDER_DATE = "folder_date"
 
 
 class DatedTable:
     """The table under ``root``; ``date`` names its date column, which is never null.
 
-    Rows of a large date are spread over tasks by the columns ``spread``.  One
-    writer at a time may commit.
+    One writer at a time may commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, date: str, spread: tuple[str, ...] = ()):
-        self._spark, self._root, self._schema, self._date, self._spread = spark, root.rstrip("/"), schema, date, spread
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, date: str):
+        self._spark, self._root, self._schema, self._date = spark, root.rstrip("/"), schema, date
 
     def _folders(self) -> tuple[int, dict[dt.date, str]]:
         """The latest version's number and the folder of each of its dates; version 0 is the table before any commit."""
@@ -55,8 +52,9 @@ class DatedTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no version names yet, and return it."""
         folder = f"{self._root}/data/{uuid.uuid4().hex}"
-        columns = [F.col(name) for name in self._schema.names]
-        write_partitioned(rows.select(*columns, F.col(self._date).alias(_FOLDER_DATE)), folder, _FOLDER_DATE, self._spread)
+        dated = rows.select(*self._schema.names, F.col(self._date).alias(_FOLDER_DATE))
+        # Few files for each date, and a large date in several.
+        dated.hint("rebalance", _FOLDER_DATE).write.partitionBy(_FOLDER_DATE).parquet(folder)
         return folder
 
     def staged(self, folder: str) -> DataFrame:
