@@ -5,8 +5,12 @@ similarity of their sets reaches a threshold.  Candidates come from trees.  In
 each tree a document branches to the child named by its own minwise tokens;
 similar documents mostly take the same branch.  Independent trees are repeated
 until a link of 80 % or more is missed less than once in ten million.  Small nodes
-are compared on full sets.  Documents of large nodes, such as pages of one
-template, branch once more, by each of their rarest shingles; this loses no link.
+are compared on full sets.  The documents of a large node, such as pages of one
+template, are dealt to blocks and first compared within their block and with a few
+pivots that all blocks have.  Documents that this connects need no further
+comparison with each other, so near copies of one page cost no more than their
+number.  For links between the groups that remain, documents branch once more, by
+each of their rarest shingles; this loses no link.
 
 Documents with equal sets are joined first and enter the trees as one.  A node
 reports only the links that hold its groups together, so its output is never
@@ -33,6 +37,8 @@ TOKENS = 2 * TREES
 #: A node is compared when it is within both bounds; they keep its sets under some 50 MB.
 NODE_DOCUMENTS = 2000
 NODE_SHINGLES = 4_000_000
+#: Documents of a large node that all its blocks are compared with.
+PIVOTS = 16
 #: A shingle is rare if at most so many documents of large nodes hold it.
 RARE = 200
 #: Shingles are counted by their hash in so many buckets; a shared bucket only makes a shingle seem less rare.
@@ -76,11 +82,15 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _by_size(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members (node, doc) of nodes that are ready to be compared, and the nodes that are too large."""
+    """The members (node, doc) of nodes that are ready to be compared, and the nodes that are too large.
+
+    Nodes whose documents are all of one ``group`` have nothing left to find.
+    """
     nodes = members.groupBy("node").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("size").alias("shingles"),
         F.sum(F.xxhash64("doc") % F.lit(1 << 40)).alias("content"),
-    ).filter("docs > 1")
+        (F.min("group") < F.max("group")).alias("open"),
+    ).filter("open").drop("open")
     nodes = stage_parquet(nodes, "tree-node-sizes")
     fits = (F.col("docs") <= NODE_DOCUMENTS) & (F.col("shingles") <= NODE_SHINGLES)
     # Nodes with the same documents need one comparison only.
@@ -88,24 +98,50 @@ def _by_size(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members.join(small.select("node"), "node").select("node", "doc"), nodes.filter(~fits).select("node")
 
 
-def _leaves(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Branch all sets down the trees; returns (node, doc) for nodes that are ready to be compared."""
+def _tree_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Branch all sets down the trees and compare the documents of each node; returns links (src, dst)."""
     roots = F.explode(F.array(*[
         F.xxhash64(F.lit(t), F.get("tokens", F.lit(2 * t)), F.get("tokens", F.lit(2 * t + 1))) for t in range(TREES)
     ]))
-    members = stage_parquet(sets.select(roots.alias("node"), "doc", "size"), "tree-nodes")
+    members = stage_parquet(sets.select(roots.alias("node"), "doc", "size", F.col("doc").alias("group")), "tree-nodes")
     ready, large = _by_size(members)
     if large.isEmpty():
-        return ready
-    crowded = members.join(large, "node")
+        return _links(docs, ready, words, percent)
+    crowded = stage_parquet(members.join(large, "node").drop("group"), "crowded-nodes")
     texts = stage_parquet(docs.join(crowded.select("doc").distinct(), "doc"), "crowded-documents")
-    branches = stage_parquet(_rare_branches(texts, words, percent), "rare-shingles")
-    rare = branches.select(F.explode("nodes").alias("node"), "doc", "size")
+    near = stage_parquet(_links(texts, _pivot_blocks(crowded), words, percent).distinct(), "links-to-pivots")
+    labels = connected_components(near).select(F.col("node").alias("doc"), "label")
+    groups = stage_parquet(crowded.select("doc").distinct().join(labels, "doc", "left").select(
+        "doc", F.coalesce("label", "doc").alias("group")), "pivot-groups")
+    branches = stage_parquet(_rare_branches(texts, words, percent).join(groups, "doc"), "rare-shingles")
+    rare = branches.select(F.explode("nodes").alias("node"), "doc", "size", "group")
     rare_ready, rare_large = _by_size(rare)
     # Links without a common rare shingle are left; both ends have a value of "plain" and one has true.
-    left = crowded.join(branches.filter("plain IS NOT NULL").select("doc", "plain"), "doc")
+    left = crowded.join(branches.filter("plain IS NOT NULL").select("doc", "group", "plain"), "doc")
     left = left.unionByName(rare.join(rare_large, "node").withColumn("plain", F.lit(True)))
-    return ready.unionByName(rare_ready).unionByName(_block_pairs(left))
+    leaves = ready.unionByName(rare_ready).unionByName(_block_pairs(left))
+    return near.unionByName(_links(docs, leaves, words, percent))
+
+
+def _blocks(members: Column) -> Column:
+    """How many blocks these documents of a node need, so that two blocks fit into one comparison."""
+    documents, shingles = F.count(F.when(members, 1)), F.sum(F.when(members, F.col("size")))
+    return F.ceil(2 * F.greatest(documents / NODE_DOCUMENTS, shingles / NODE_SHINGLES)).cast("int")
+
+
+def _pivot_blocks(members: DataFrame) -> DataFrame:
+    """Deal each node's documents to blocks and add the node's pivots to all of them; returns (node, doc)."""
+    number = F.xxhash64("doc")
+    counts = members.groupBy("node").agg(_blocks(F.lit(True)).alias("blocks"))
+    dealt = members.join(counts, "node").select(
+        F.xxhash64("node", F.pmod(number, F.col("blocks")).cast("int")).alias("node"), "doc")
+    # Pivots take at most half of a comparison, however long the documents are.
+    pivots = members.filter(F.col("size") * 2 * PIVOTS <= NODE_SHINGLES).groupBy(
+        "node", F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(PIVOTS)).alias("pivot")
+    ).agg(F.min(F.struct(number, "doc"))["doc"].alias("doc"))
+    everywhere = pivots.join(counts, "node").select(
+        "node", "doc", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return dealt.unionByName(everywhere.select(F.xxhash64("node", "block").alias("node"), "doc"))
 
 
 def _rare_branches(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -150,19 +186,31 @@ def _rare_branches(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Deal each node's documents to blocks and make a node of every two blocks of which one is plain."""
-    def blocks(kind: Column) -> Column:
-        documents, shingles = F.count(F.when(kind, 1)), F.sum(F.when(kind, F.col("size")))
-        return F.ceil(2 * F.greatest(documents / NODE_DOCUMENTS, shingles / NODE_SHINGLES)).cast("int")
-
-    plain = F.col("plain")
-    counts = members.groupBy("node").agg(blocks(plain).alias("plains"), blocks(~plain).alias("others"))
-    dealt = members.join(counts.filter("plains > 0"), "node")
-    number = F.xxhash64("doc")
-    own = F.when(plain, F.pmod(number, F.col("plains"))).otherwise(
-        F.col("plains") + F.pmod(number, F.greatest("others", F.lit(1)))).cast("int")
-    reach = F.col("plains") + F.when(plain, F.col("others")).otherwise(0)
-    pairs = dealt.select("node", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), reach - 1)).alias("other"))
+    """Deal each node's documents to blocks and make a node of every two blocks that may hold a link.
+
+    One of the two must be plain, and documents of the node's largest group are
+    not compared with each other.
+    """
+    largest = members.groupBy("node", "group").agg(F.count(F.lit(1)).alias("docs")).groupBy("node").agg(
+        F.max(F.struct("docs", "group"))["group"].alias("largest"))
+    members = members.join(largest, "node").withColumn("inside", F.col("group") == F.col("largest"))
+    kinds = [(plain, inside) for plain in (True, False) for inside in (True, False)]
+    is_kind = [(F.col("plain") == plain) & (F.col("inside") == inside) for plain, inside in kinds]
+    counts = members.groupBy("node").agg(F.array(*map(_blocks, is_kind)).alias("blocks"))
+    dealt = members.join(counts, "node")
+
+    def names(kind: int) -> Column:
+        """Blocks of all kinds are numbered in turn."""
+        last = F.get("blocks", F.lit(kind)) * len(kinds) + kind - len(kinds)
+        return F.when(last >= 0, F.sequence(F.lit(kind), last, F.lit(len(kinds)))).otherwise(F.array().cast("array<int>"))
+
+    own, reach = F.lit(None), F.lit(None)
+    for kind, (plain, inside) in enumerate(kinds):
+        partners = [names(i) for i, (p, n) in enumerate(kinds) if (plain or p) and not (inside and n)]
+        own = F.when(is_kind[kind], F.lit(kind)).otherwise(own)
+        reach = F.when(is_kind[kind], F.concat(*partners)).otherwise(reach)
+    number = F.pmod(F.xxhash64("doc"), F.get("blocks", own)).cast("int")
+    pairs = dealt.select("node", "doc", (number * len(kinds) + own).alias("own"), F.explode(reach).alias("other"))
     return pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc")
 
 
@@ -251,7 +299,7 @@ def group_near_duplicates(
     classes = described.groupBy(*marks).agg(F.min("doc").alias("first"))
     firsts = described.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi").filter("size > 0")
     firsts = stage_parquet(firsts.select("doc", "size", "tokens"), "distinct-sets")
-    links = stage_parquet(_links(rows, _leaves(rows, firsts, words, percent), words, percent).distinct(), "links")
+    links = stage_parquet(_tree_links(rows, firsts, words, percent).distinct(), "links")
     groups = connected_components(links)
     grouped = classes.join(groups.select(F.col("node").alias("first"), "label"), "first", "left").select(
         *marks, F.coalesce("label", "first").alias("component_id"))
