@@ -106,7 +106,8 @@ def mark_repeated_lines(
         "equal"), F.array().cast("array<int>").alias("near"))
     own = own.filter("line_hash IS NOT NULL")
     first = own.groupBy("line_hash").agg(F.min("doc").alias("first_doc"))
-    judged = own.join(first, "line_hash").join(near, "line_hash", "left")
+    # One row for each line on this side, so a line that most documents have can be split among tasks.
+    judged = own.join(first.join(near, "line_hash", "left"), "line_hash")
     original = F.col("first_doc") == F.col("doc")
     repeats = F.when(original, F.slice("places", F.lit(2), F.size("places"))).otherwise(F.col("places"))
     edited = F.when(original & F.col("near"), F.slice("places", 1, 1)).otherwise(F.array().cast("array<int>"))
