@@ -1,8 +1,8 @@
 """Score text quality with logistic regression over hashed word n-grams.
 
 The model is a dense array of weights; a document is a sparse vector of hashed
-n-grams, so scoring is a sparse dot product.  Features are single words, word
-shapes (``Xx.`` for a capitalised word with a full stop) and pairs of shapes.
+n-grams, so scoring is a sparse dot product.  Features are words, word shapes
+(``Xx.`` for a capitalised word with a full stop) and neighbouring pairs of both.
 Shapes carry what a rare word shares with others: case, marks, digits.
 
 Training follows the regularised leader (FTRL-proximal): each weight has its
@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from clickmill.llm.words import mix, text_column
 
-HASH_BITS = 18
+HASH_BITS = 20
 #: Most labelled documents a model learns from: those with the smallest hash of their key.
 MAX_TRAINING_ROWS = 20_000
 MAX_WORDS = 500_000
@@ -48,9 +48,8 @@ class NgramHasher(dict):
         if not words:
             return np.empty(0, np.int64)
         hashes = np.array(list(map(self.__getitem__, words)), np.uint64)
-        shapes = hashes[:, 1]
-        pairs = mix(shapes[:-1] * np.uint64(3) + shapes[1:])
-        return (np.concatenate([hashes[:, 0], shapes, pairs]) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+        return (np.concatenate([hashes.ravel(), pairs.ravel()]) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
 def fit_ftrl(
@@ -138,7 +137,7 @@ def score(docs: DataFrame, weights: np.ndarray, text: str = "text", into: str =
     A null or empty text has no features and gets the model's prior.  Repeated
     rows get equal scores.  A column named like ``into`` is replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(weights)  # a fixed 1 MB
+    model = docs.sparkSession.sparkContext.broadcast(weights)  # a fixed 4 MB
 
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
