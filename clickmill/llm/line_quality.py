@@ -17,6 +17,12 @@ REPEAT_WINDOW = 5
 
 #: Separators between the links of a menu or breadcrumb.
 NAVIGATION = r"\s[|»›·•>]+\s"
+#: Five or more lines in a row of one to four words that no mark closes: a menu with an entry on each line.
+#: Blank lines may lie between.  Longer runs than 200 match piece by piece.
+MENU = (
+    r"(?m)^(?:(?=[^\n]{1,40}(?:\n|\z))(?:[^\S\n]*+\S++){1,4}+(?<![.!?…:;,\"”’)\]。！？；，、।؟])"
+    r"[^\S\n]*+(?:\n\s*+|\z)){5,200}+"
+)
 #: Runs of marks that prose does not use.
 SHOUTED_MARKS = r"[!?]{2,}|[#*$%&<>=~_]{3,}"
 #: Phrases of page furniture; they count against short lines only.
@@ -80,35 +86,37 @@ def clean_lines(
 ) -> DataFrame:
     """Add line statistics, the cleaned text and a verdict to each document.
 
-    Lines that fail a rule are removed; a document is kept if at most
+    Lines that fail a rule and menus of bare short lines are removed; a document is kept if at most
     ``max_loss`` of its non-space characters went with them.  ``base_failed``
     marks documents with fewer than ``min_words`` words or with more than
     ``max_repeat`` of their words in repeated five-word runs; these are never
     kept.  A null or empty text has no words and fails.  Repeated rows each get
-    their own verdict.  Added columns replace input columns of the same name:
+    their own verdict, and an empty table gives an empty one.  Added columns replace input columns of the same name:
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, clean_text,
     base_failed, kept.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     worded = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    prose = F.split(F.regexp_replace(body, MENU, ""), "\n")
+    word_stats = max(docs.columns, key=len) + "_"  # longer than the name of any input column
     measured = docs.withColumns({
-        "clean_text": F.array_join(F.filter(F.split(body, "\n"), lambda line: ~line_fails(line)), "\n"),
+        "clean_text": F.array_join(F.filter(prose, lambda line: ~line_fails(line)), "\n"),
         "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("bigint"),
         "n_dup_lines": let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
-        "word_stats": let(word_array(body), lambda words: F.struct(
+        word_stats: let(word_array(body), lambda words: F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
             repeated_words(words).cast("bigint").alias("n_repeat_words"),
         )),
     })
-    stats = {name: F.col("word_stats")[name] for name in ("n_words", "word_chars", "n_repeat_words")}
+    stats = {name: F.col(word_stats)[name] for name in ("n_words", "word_chars", "n_repeat_words")}
     kept_chars = F.char_length(F.regexp_replace("clean_text", f"{SPACE_CLASS}+", ""))
     return (
         measured.withColumns(stats)
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (F.col("n_repeat_words") * 100 > F.col("n_words") * round(100 * max_repeat)))
         .withColumn("kept", ~F.col("base_failed") & (kept_chars >= F.col("word_chars") * (1 - max_loss)))
-        .drop("word_stats")
+        .drop(word_stats)
     )
 
 

@@ -80,18 +80,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     A word goes if it lies in a run of ``window`` words that also starts in a
     document with a smaller key; repeats inside one document stay.  ``key`` must
     be an integer; rows with equal keys count as one document and do not remove
-    each other's words.  A null text has no words.  Other columns are not read.
+    each other's words.  A null text has no words, an empty table gives an empty one.  Other columns are not read.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     marked = rows.select("doc", F.xxhash64("text").alias("mark"), F.md5("text").alias("digest"))
     first = marked.groupBy("mark", "digest").agg(F.min("doc").alias("first"))
-    copies = marked.join(first, ["mark", "digest"]).filter("doc > first").select("doc")
+    copies = marked.join(first, ["mark", "digest"]).filter("doc > first").select("doc", "mark")
 
     found = _anchor_rows(rows.select(F.xxhash64("text").alias("mark"), "text"), window)
     index = found.filter("indexed").groupBy("anchor").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
     hits = found.join(index, "anchor").filter("low != mark OR high != mark")
     hits = hits.groupBy("mark").agg(F.collect_set("anchor").alias("hits"))
-    hits = hits.join(first, "mark").select(F.col("first").alias("doc"), "hits")
+    hits = hits.join(first, "mark").groupBy(F.col("first").alias("doc")).agg(F.flatten(F.collect_list("hits")).alias("hits"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,9 +110,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     # An outer join, like the last one, so that both use the same shuffled texts.
     near = rows.join(hits, "doc", "left").select("doc", "text", "hits").mapInArrow(windows, "run bigint, doc bigint")
     earliest = near.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high")
-    repeated = near.join(earliest, "run").filter("low < doc").groupBy("doc").agg(F.collect_set("run").alias("runs"))
+    repeated = near.join(earliest, "run").filter("low < doc").select("doc", "run")
+    repeated = repeated.unionByName(copies, allowMissingColumns=True).groupBy("doc").agg(
+        F.collect_set("run").alias("runs"), F.collect_set("mark").alias("copied"))
     # No runs are listed for a copy of a whole earlier text: every run of it is a repeat.
-    repeated = repeated.unionByName(copies.distinct().withColumn("runs", F.array().cast("array<bigint>")))
+    runs = F.when(F.array_contains("copied", F.xxhash64("text")), F.array().cast("array<bigint>")).when(
+        F.size("runs") > 0, F.col("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +139,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc", "n_words", "n_removed", "kept_text"])
 
     schema = "doc bigint, n_words bigint, n_removed bigint, kept_text string"
-    return rows.join(repeated, "doc", "left").select("doc", "text", "runs").mapInArrow(cut, schema).withColumnRenamed(
+    return rows.join(repeated, "doc", "left").select("doc", "text", runs.alias("runs")).mapInArrow(cut, schema).withColumnRenamed(
         "doc", key)
 
 
