@@ -16,8 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CLICK_TIME_FORMAT = "M/d/yyyy H:m"
-# Month/day/year hour:minute; one or two digits except the four-digit year.
-CLICK_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+# Shapes that the text must have besides parsing: one or two digits except the four-digit year.
+TIME_PATTERNS = {
+    CLICK_TIME_FORMAT: r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$",
+    "M/d/yyyy H:m:s": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+    "yyyy-M-d H:m": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}$",
+}
 
 _SECONDS_PER_DAY = 86400
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -29,11 +33,11 @@ def parse_click_time(c: Column | str, time_format: str = CLICK_TIME_FORMAT) -> C
     ``time_format`` is a Spark datetime pattern.  The text is parsed with an
     explicit ``+0000`` offset appended, so the instant does not depend on the
     session time zone, and impossible dates or times give NULL instead of
-    raising.  In the default format the text must also match ``CLICK_TIME_PATTERN``.
+    raising.  In the formats of ``TIME_PATTERNS`` the text must also have that shape.
     """
     text = F.col(c) if isinstance(c, str) else c
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{time_format} Z"))
-    return F.when(text.rlike(CLICK_TIME_PATTERN), parsed) if time_format == CLICK_TIME_FORMAT else parsed
+    return F.when(text.rlike(TIME_PATTERNS[time_format]), parsed) if time_format in TIME_PATTERNS else parsed
 
 
 def utc_date(ts: Column | str) -> Column:

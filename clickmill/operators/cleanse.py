@@ -88,11 +88,14 @@ def fill_defaults(
     return df.select(*out)
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, T.DataType], lenient: bool = True) -> DataFrame:
+def cast_columns(
+    df: DataFrame, types: Mapping[str, T.DataType], lenient: bool = True, time_formats: Sequence[str] = (CLICK_TIME_FORMAT,)
+) -> DataFrame:
     """Cast the named columns to the given types.
 
     With ``lenient`` a value that does not fit becomes NULL instead of raising.
-    Click time text is parsed with :func:`parse_click_time`, not a plain cast.
+    Click time text is parsed with :func:`parse_click_time` in the first of
+    ``time_formats`` that fits, not by a plain cast.
     """
     out = []
     for field in df.schema.fields:
@@ -100,7 +103,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, T.DataType], lenient: bool =
         target = types.get(field.name)
         if target is not None and target != field.dataType:
             if isinstance(target, T.TimestampType) and isinstance(field.dataType, T.StringType):
-                c = parse_click_time(c)
+                c = F.coalesce(*[parse_click_time(c, time_format) for time_format in time_formats])
             else:
                 c = c.try_cast(target) if lenient else c.cast(target)
         out.append(c.alias(field.name))

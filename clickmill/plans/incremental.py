@@ -8,17 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions import timestamp_literal
+from clickmill.functions import parse_click_time, timestamp_literal
+from clickmill.functions.times import CLICK_TIME_FORMAT
 from clickmill.operators.quality import assert_gates, conform_to_contract
 from clickmill.plans import load
 from clickmill.plans.sql_base import stage_sql, stages_over
 from clickmill.plans.tables import Inputs
 from clickmill.plans.upkeep import final_table_at, merge_clicks, write_first_load
-from clickmill.schemas import FINAL_KEYS
+from clickmill.schemas import CLICK_COLUMNS, CLICK_KEYS, FINAL_KEYS
 from clickmill.sources.sinks import write_partitioned
+from clickmill.sources.workspace import stage_parquet
 
 # Landing instant that splits the click log into an earlier load and an increment.
 DEFAULT_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+# Further forms of event time that a backfill accepts: with seconds, and with the year first.
+ADDED_TIME_FORMATS = ("M/d/yyyy H:m:s", "yyyy-M-d H:m")
 # Event dates rebuilt by the reprocessing job unless others are given.
 DEFAULT_REPROCESS_DAYS = (dt.date(2026, 4, 1), dt.date(2026, 4, 2), dt.date(1999, 1, 1))
 
@@ -53,8 +57,11 @@ def final_table_incremental_merge(
     return conform_to_contract(table.read(), inputs.contract, enforce_not_null=True)
 
 
-def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``new`` whose key is absent from ``old`` (insert) or whose columns differ (update)."""
+def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], show_old: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``new`` whose key is absent from ``old`` (insert) or whose columns differ (update).
+
+    The old values of the columns ``show_old`` follow the change, as ``old_<column>``.
+    """
     compare = [c for c in new.columns if c not in keys]
     old_side = old.select(*[F.col(c).alias(f"__old_{c}") for c in old.columns])
     on = [new[k] == old_side[f"__old_{k}"] for k in keys]
@@ -63,7 +70,8 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     for c in compare:
         same = same & F.col(c).eqNullSafe(F.col(f"__old_{c}"))
     change = F.when(F.col(f"__old_{keys[0]}").isNull(), F.lit("insert")).when(~same, F.lit("update"))
-    return joined.select(change.alias("change"), *new.columns).filter(F.col("change").isNotNull())
+    shown = [F.col(f"__old_{c}").alias(f"old_{c}") for c in show_old]
+    return joined.select(change.alias("change"), *shown, *new.columns).filter(F.col("change").isNotNull())
 
 
 def final_table_changes(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -75,6 +83,24 @@ def final_table_changes(spark: SparkSession, folder: str, cutoff: dt.datetime =
     return change_feed(old, new, FINAL_KEYS)
 
 
+def backfill_time_formats(spark: SparkSession, folder: str, added: Sequence[str] = ADDED_TIME_FORMATS) -> DataFrame:
+    """Final rows that a reload inserts or updates when it also accepts event times in the ``added`` formats.
+
+    Only keys with a click whose time is now readable can change, so both loads
+    run over the clicks of these keys alone.
+    """
+    inputs = Inputs(spark, folder)
+    clicks = inputs.raw_clicks.select(*CLICK_COLUMNS)
+    readable = F.coalesce(*[parse_click_time("event_timestamp", time_format) for time_format in added]).isNotNull()
+    touched = clicks.filter(readable).select(*CLICK_KEYS).distinct()
+    clicks = stage_parquet(clicks.join(touched, CLICK_KEYS, "left_semi"), "clicks-to-reload")
+    items = stage_parquet(inputs.items.kept, "clean-items")
+    old, new = (
+        load.final_rows(load.clean_clicks(clicks, formats).kept, items, None, inputs.contract)
+        for formats in ([CLICK_TIME_FORMAT], [CLICK_TIME_FORMAT, *added]))
+    return change_feed(old, new, FINAL_KEYS, show_old=["event_timestamp"])
+
+
 def reprocess_days(
     spark: SparkSession,
     rows: DataFrame,
@@ -157,6 +183,18 @@ SELECT n.*, CASE WHEN o.session_id IS NOT NULL AND NOT ((n.item_id, n.event_id,
   THEN TIMESTAMP '2026-05-01 00:00:00' ELSE (SELECT t FROM load_time) END AS record_load_ts
 FROM final_rows n LEFT JOIN old_final_rows o USING (session_id, item_id)
 """)
+BACKFILL_TIME_FORMATS_SQL = stage_sql(", " + stages_over("new_", "click_log").replace(
+    "THEN try_strptime(event_timestamp, '%m/%d/%Y %H:%M') END",
+    """THEN try_strptime(event_timestamp, '%m/%d/%Y %H:%M')
+    WHEN regexp_full_match(event_timestamp, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+    THEN try_strptime(event_timestamp, '%m/%d/%Y %H:%M:%S')
+    WHEN regexp_full_match(event_timestamp, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}')
+    THEN try_strptime(event_timestamp, '%Y-%m-%d %H:%M') END""") + """
+SELECT CASE WHEN o.session_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       o.event_timestamp AS old_event_timestamp, n.*
+FROM new_final_rows n LEFT JOIN final_rows o USING (session_id, item_id)
+WHERE o.session_id IS NULL OR EXISTS (SELECT n.* EXCEPT SELECT o.*)
+""")
 REPROCESS_EVENT_DAYS_SQL = stage_sql("""
 SELECT * FROM final_table WHERE event_d IN (DATE '2026-04-01', DATE '2026-04-02', DATE '1999-01-01')
 """)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from clickmill import errors
 from clickmill.functions import is_missing, parse_click_time
+from clickmill.functions.times import CLICK_TIME_FORMAT
 from clickmill.operators.cleanse import (
     cast_columns,
     drop_null_keys,
@@ -79,14 +80,14 @@ class Cleaned:
     distinct: DataFrame
 
 
-def parsed_clicks(raw_clicks: DataFrame) -> DataFrame:
+def parsed_clicks(raw_clicks: DataFrame, time_formats: Sequence[str] = (CLICK_TIME_FORMAT,)) -> DataFrame:
     """The nine click columns with ``id`` as int and the event time parsed."""
-    return cast_columns(raw_clicks.select(*CLICK_COLUMNS), CLICK_TYPES)
+    return cast_columns(raw_clicks.select(*CLICK_COLUMNS), CLICK_TYPES, time_formats=time_formats)
 
 
-def keyed_clicks(raw_clicks: DataFrame) -> DataFrame:
+def keyed_clicks(raw_clicks: DataFrame, time_formats: Sequence[str] = (CLICK_TIME_FORMAT,)) -> DataFrame:
     """Parsed clicks whose session and item keys are both present."""
-    return drop_null_keys(parsed_clicks(raw_clicks), CLICK_KEYS)
+    return drop_null_keys(parsed_clicks(raw_clicks, time_formats), CLICK_KEYS)
 
 
 def raw_sparse_condition(raw_clicks: DataFrame) -> Column:
@@ -115,7 +116,7 @@ def filled_clicks(dense_clicks: DataFrame) -> DataFrame:
     return lowercase_column(fill_defaults(dense_clicks, CLICK_DEFAULTS), "redirection_source")
 
 
-def clean_clicks(raw_clicks: DataFrame) -> Cleaned:
+def clean_clicks(raw_clicks: DataFrame, time_formats: Sequence[str] = (CLICK_TIME_FORMAT,)) -> Cleaned:
     """Clean the click log.
 
     Parse times, drop keyless rows, set sparse rows aside, fill defaults,
@@ -123,7 +124,7 @@ def clean_clicks(raw_clicks: DataFrame) -> Cleaned:
     whole-row distinct runs once, after filling: winners are the same as with a
     distinct before filling, and the losers must be distinct after it anyway.
     """
-    dense, sparse = split_sparse(keyed_clicks(raw_clicks), CLICK_COLUMNS)
+    dense, sparse = split_sparse(keyed_clicks(raw_clicks, time_formats), CLICK_COLUMNS)
     distinct = filled_clicks(dense).distinct()
     kept, superseded = keep_one_per_key(distinct, CLICK_KEYS, CLICK_WINNER_ORDER)
     return Cleaned(kept, sparse, superseded, distinct)
@@ -227,10 +228,13 @@ def write_rejects(
     return kept
 
 
-def write_click_rejects(raw_clicks: DataFrame, sink: TableSink, work: str) -> DataFrame:
+def write_click_rejects(
+    raw_clicks: DataFrame, sink: TableSink, work: str, time_formats: Sequence[str] = (CLICK_TIME_FORMAT,)
+) -> DataFrame:
     """Clean the click log, replace its two reject tables and return the clean clicks."""
     tables = [CLICK_NULL_TABLE, CLICK_DUPLICATE_TABLE]
-    return write_rejects(clean_clicks(raw_clicks), CLICK_KEYS, CLICK_WINNER_ORDER, tables, sink, f"{work}/clicks")
+    cleaned = clean_clicks(raw_clicks, time_formats)
+    return write_rejects(cleaned, CLICK_KEYS, CLICK_WINNER_ORDER, tables, sink, f"{work}/clicks")
 
 
 def write_item_rejects(raw_items: DataFrame, sink: TableSink, work: str) -> DataFrame:
@@ -249,6 +253,7 @@ def run_load(
     fmt: str = "parquet",
     hot_share: float = HOT_SHARE,
     read_options: dict[str, str] | None = None,
+    time_formats: Sequence[str] = (CLICK_TIME_FORMAT,),
 ) -> DataFrame:
     """Run the whole load and return the final table as written.
 
@@ -260,7 +265,7 @@ def run_load(
     same five tables.  Intermediate tables go to a fresh folder under
     ``spark.checkpoint.dir``.  The files need only the business columns;
     ``read_options`` go to Spark's reader of ``fmt``, for example ``multiLine`` for
-    CSV cells with line breaks.
+    CSV cells with line breaks.  An event time may have any of ``time_formats``.
     """
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
     raw_clicks = read_business_columns(spark, click_path, CLICK_LOG_SCHEMA, CLICK_COLUMNS, fmt, read_options)
@@ -268,7 +273,7 @@ def run_load(
     contract = read_table_contract(spark, contract_path) if contract_path else FINAL_CONTRACT
     work = work_folder(spark, "load")
 
-    click_winners = write_click_rejects(raw_clicks, sink, work)
+    click_winners = write_click_rejects(raw_clicks, sink, work, time_formats)
     item_winners = write_item_rejects(raw_items, sink, work)
 
     hot = hot_keys(click_winners, JOIN_KEY, hot_share)

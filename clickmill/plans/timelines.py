@@ -9,6 +9,7 @@ from clickmill.functions import timestamp_literal, utc_date
 from clickmill.operators.cleanse import split_sparse
 from clickmill.operators.distinct_counts import daily_sketches, distinct_over_days
 from clickmill.operators.enrich import fill_unmatched
+from clickmill.operators.ranks import with_rows_below
 from clickmill.operators.timelines import join_as_of, peak_open
 from clickmill.plans import load
 from clickmill.plans.reports import ITEM_VERSION_HISTORY_SQL, item_version_history
@@ -86,6 +87,25 @@ def orders_by_touch_source(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(~first, F.col("value")).otherwise(0.0)).alias("last_touch_value"))
 
 
+def visitor_value_segments(spark: SparkSession, folder: str, scores: int = 5) -> DataFrame:
+    """Buying visitors scored from 1 to ``scores`` by how recently, how often and for how much they ordered.
+
+    A score is the visitor's place among all buyers in equal steps; equal values have equal scores.
+    """
+    inputs = Inputs(spark, folder)
+    orders = load.joined_rows(inputs.clicks.kept, inputs.items.kept).filter("is_order_placed AND visitor_id IS NOT NULL")
+    value = F.sum(F.when(F.col("item_price") >= 0, F.col("item_price")).otherwise(0.0))
+    buyers = stage_parquet(orders.groupBy("visitor_id").agg(
+        F.max("event_timestamp").alias("last_order"), F.count(F.lit(1)).alias("orders"), F.round(value, 2).alias("order_value"),
+    ).withColumn("last_micros", F.unix_micros("last_order")), "buyers")
+    total = buyers.count()
+    scored = buyers
+    for column, score in (("last_micros", "recency_score"), ("orders", "frequency_score"), ("order_value", "value_score")):
+        scored = with_rows_below(scored, column, score).withColumn(
+            score, (F.floor(F.col(score) * scores / F.lit(total)) + 1).cast("int"))
+    return scored.select("visitor_id", "last_order", "orders", "order_value", "recency_score", "frequency_score", "value_score")
+
+
 # Reference SQL (DuckDB): the plain range joins that the jobs above avoid.
 CLICKS_WITH_ITEM_AT_EVENT_TIME_SQL = stage_sql(f"""
 , versions AS ({ITEM_VERSION_HISTORY_SQL})
@@ -126,3 +146,14 @@ SELECT redirection_source, sum(f)::BIGINT AS first_touch_orders, sum(l)::BIGINT
 FROM (SELECT first_source AS redirection_source, 1 AS f, 0 AS l, value FROM orders
       UNION ALL SELECT last_source, 0, 1, value FROM orders) GROUP BY 1
 """)
+VISITOR_VALUE_SEGMENTS_SQL = stage_sql("""
+, buyers AS (
+  SELECT visitor_id, max(event_timestamp) AS last_order, count(*) AS orders,
+         round(sum(CASE WHEN item_price >= 0 THEN item_price ELSE 0 END), 2) AS order_value
+  FROM joined_filled WHERE is_order_placed AND visitor_id IS NOT NULL GROUP BY visitor_id
+)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY order_value) - 1) // count(*) OVER ())::INT AS value_score
+FROM buyers
+""")

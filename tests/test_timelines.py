@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.distinct_counts import daily_sketches, distinct_over_days
 from clickmill.operators.timelines import join_as_of, peak_open
-from clickmill.plans import timelines
+from clickmill.plans import incremental, timelines
 from compare import assert_same_rows, data_dir, duckdb_rows
 from clickmill.plans.sql_base import stage_sql
 
@@ -24,7 +24,10 @@ def after(minutes):
     (timelines.clicks_with_item_at_event_time, timelines.CLICKS_WITH_ITEM_AT_EVENT_TIME_SQL),
     (timelines.peak_concurrent_sessions, timelines.PEAK_CONCURRENT_SESSIONS_SQL),
     (timelines.orders_by_touch_source, timelines.ORDERS_BY_TOUCH_SOURCE_SQL),
-], ids=["clicks_with_item_at_event_time", "peak_concurrent_sessions", "orders_by_touch_source"])
+    (timelines.visitor_value_segments, timelines.VISITOR_VALUE_SEGMENTS_SQL),
+    (incremental.backfill_time_formats, incremental.BACKFILL_TIME_FORMATS_SQL),
+], ids=["clicks_with_item_at_event_time", "peak_concurrent_sessions", "orders_by_touch_source", "visitor_value_segments",
+        "backfill_time_formats"])
 def test_jobs(spark, scale, job, sql):
     assert assert_same_rows(job(spark, data_dir(scale)), data_dir(scale), sql)
 
