@@ -289,9 +289,10 @@ def group_near_duplicates(
     Two documents are linked if they share at least ``percent`` of their
     ``words``-word shingles (A-Z lower-cased); ``component_id`` is the smallest key
     that links lead to and ``kept`` marks the document that has it.  ``key`` must be
-    an integer without repeats.  A text with fewer words is one shingle; null
-    texts and texts without words are linked with nothing and kept.  Other columns
-    are not read.
+    an integer that names one text; exact repeats of a row have equal results, so
+    all of them are kept or none.  A text with fewer words is one shingle; null
+    texts and texts without words are linked with nothing and kept.  An empty table
+    gives an empty one.  Other columns are not read.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     described = stage_parquet(_describe(rows, words), "shingle-sets")
