@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mixed documents as token files, in the order they were shuffled to, and list what they hold."""
+    """Write the mixed documents as token files, in random order, and list what they hold."""
     return read_token_files(write_token_files(docs, work_folder(spark, "training-tokens"), tokenizer_file()))
 
 
