@@ -35,6 +35,10 @@ from clickmill.sources.workspace import work_folder
 PIECE_STEPS = 1 << 16
 #: Text of the documents that share a list of linked pairs; a longer document has one of its own.
 CHUNK_BYTES = 2_000_000
+#: Parquet holds back, and a reader loads, a whole row group.  It looks at the size of one only after 100 rows unless
+#: told otherwise, and rows of some megabytes would make that a gigabyte.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+              "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 #: Words that a worker remembers before it starts afresh; about 100 MB.
 MAX_WORDS = 300_000
 
@@ -217,7 +221,7 @@ def align_chunks(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
     schema = (f"chunk bigint, keys array<{dict(docs.dtypes)[key]}>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>,"
               " n_links array<bigint>, digests array<string>, pairs array<bigint>, pair_docs array<bigint>, links binary")
     folder = work_folder(docs.sparkSession, "aligned-chunks")
-    rows.mapInArrow(aligned, schema).write.option("compression", "zstd").parquet(folder)
+    rows.mapInArrow(aligned, schema).write.option("compression", "zstd").options(**LARGE_ROWS).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
@@ -87,6 +88,17 @@ def test_odd_texts_in_small_chunks(spark, monkeypatch):
     assert empty.count() == 0
 
 
+def test_large_rows_are_written_in_small_row_groups(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(alignment, "LARGE_ROWS", alignment.LARGE_ROWS | {"parquet.block.size": 1000})
+    rows = [(n, f"text {n} " * 500) for n in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    chunks = alignment.align_chunks(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in chunks.inputFiles()]
+    assert sum(file.num_rows for file in files) == 20
+    assert max(file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)) <= 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_documents(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
