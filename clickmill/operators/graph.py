@@ -1,12 +1,14 @@
 """Item graphs: co-views, connected components and PageRank, as iterated DataFrame jobs.
 
-Iterative jobs cut their lineage every round with ``checkpoint()``, which
-writes to the session's ``spark.checkpoint.dir`` (shared storage on a cluster),
-so a lost executor costs one round, not the whole history.
+Iterative jobs cut their lineage with ``checkpoint()``, which writes to the
+session's ``spark.checkpoint.dir`` (shared storage on a cluster), so a lost
+executor costs a few rounds, not the whole history.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from clickmill.sources.workspace import ensure_checkpoint_dir, stage_parquet
 
 # A session's items are dealt to this many blocks, so that its pairs are listed by several tasks.
 ITEM_BLOCKS = 4
+# Every so many rounds ranks are written to shared storage; a plan grows twofold with each round that is not.
+ROUNDS_KEPT = 3
 
 
 def co_view_pairs(session_items: DataFrame, min_sessions: int = 2) -> DataFrame:
@@ -83,36 +87,45 @@ def pagerank(
     The rank of nodes without out-edges is spread evenly over all nodes, so
     ranks sum to 1.  Iterates until the largest relative change of a rank is
     below ``tol``.  Without edges there are no ranks.
+
+    Nodes are numbered.  Edges lie with the node they leave and ranks with their own
+    node, dealt alike, so that a round shuffles only what nodes receive.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = stage_parquet(
+        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")), "rank-edges")
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    ends = e.select(F.col("src").alias("name")).union(e.select(F.col("dst").alias("name"))).distinct()
+    # Written once: a second run could number the nodes in another order.
+    nodes = stage_parquet(ends.join(out.withColumnRenamed("src", "name"), "name", "left").select(
+        F.monotonically_increasing_id().alias("node"), "name", "out_w"), "rank-nodes")
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    while True:
-        contrib = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c")
-        )
-        dangling = ranks.join(has_out, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = (
-            ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                F.col("rank").alias("old"),
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))
-                ).alias("rank"),
-            )
-            .checkpoint()
-        )
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        ranks = new.select("node", "rank")
+        return nodes.select(F.col("name").alias("node"), F.lit(0.0).alias("rank"))
+    leaving = nodes.select(F.col("name").alias("src"), F.col("node").alias("from"), "out_w")
+    reached = nodes.select(F.col("name").alias("dst"), F.col("node").alias("to"))
+    norm = e.join(leaving, "src").join(reached, "dst").select("from", "to", (F.col("w") / F.col("out_w")).alias("p")).repartition(
+        parts, "from").persist()
+    ranks = nodes.select("node", F.col("out_w").isNull().alias("dangles"), F.lit(1.0 / n).alias("rank")).repartition(
+        parts, "node").persist()
+    dangling = ranks.filter("dangles").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    for step in count(1):
+        received = norm.join(ranks.select(F.col("node").alias("from"), "rank"), "from").groupBy(F.col("to").alias("node")).agg(
+            F.sum(F.col("rank") * F.col("p")).alias("c"))
+        new = ranks.join(received, "node", "left").select(
+            "node", "dangles", F.col("rank").alias("old"),
+            (F.lit((1 - damping) / n + damping * dangling / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
+        new = new.checkpoint() if step % ROUNDS_KEPT == 0 else new.persist()
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("dangles"), F.col("rank"))), F.lit(0.0))).first()
+        ranks.unpersist()
+        ranks = new
         if change is not None and change < tol:
             break
-    return ranks
+    named = stage_parquet(ranks.join(nodes, "node").select(F.col("name").alias("node"), "rank"), "ranks")
+    ranks.unpersist()
+    norm.unpersist()
+    return named

@@ -117,3 +117,12 @@ def test_item_transitions_split_long_sessions(spark):
 
 def test_pagerank_without_edges(spark):
     assert pagerank(spark.createDataFrame([], "src string, dst string, weight int")).count() == 0
+
+
+def test_pagerank_writes_few_rounds_to_storage(spark, monkeypatch):
+    edges = spark.range(15).selectExpr("id AS src", "id + 1 AS dst", "1 AS weight")
+    written, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda frame, *given: written.append(1) or checkpoint(frame, *given))
+    ranks = pagerank(edges, tol=1e-2)
+    assert abs(sum(r.rank for r in ranks.collect()) - 1) < 1e-9
+    assert len(written) <= 12
