@@ -51,3 +51,7 @@ def test_hot_items_use_a_bounded_broadcast(spark, sf001):
     joined = left_join_skew_safe(clicks, items, "item_id", hot)
     plan = _plan(joined)
     assert "BroadcastHashJoin" in plan and "Union" in plan
+
+
+def test_superseded_clicks_take_one_shuffle(spark, sf001):
+    assert _plan(Inputs(spark, sf001).clicks.duplicates).count("Exchange ") == 1
