@@ -78,9 +78,9 @@ def final_table_changes(spark: SparkSession, folder: str, cutoff: dt.datetime =
     """Final rows inserted or updated when the clicks landed from ``cutoff`` on arrive."""
     inputs = Inputs(spark, folder)
     old_clicks = load.clean_clicks(landed_before(inputs.raw_clicks, cutoff)).kept
-    old = load.final_rows(old_clicks, inputs.items.kept, None, inputs.contract)
-    new = inputs.final()
-    return change_feed(old, new, FINAL_KEYS)
+    # Both loads have the same catalogue, so a final row changes only where its click does.
+    changes = change_feed(old_clicks, inputs.clicks.kept, CLICK_KEYS)
+    return load.final_rows(changes, inputs.items.kept, None, [("change", "string", False), *inputs.contract])
 
 
 def backfill_time_formats(spark: SparkSession, folder: str, added: Sequence[str] = ADDED_TIME_FORMATS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Plan shape of the flagship: pruned scans, no Python in the hot path, bounded broadcasts."""
 
+from clickmill.plans.incremental import final_table_changes
 from clickmill.plans.tables import Inputs
 
 
@@ -55,3 +56,14 @@ def test_hot_items_use_a_bounded_broadcast(spark, sf001):
 
 def test_superseded_clicks_take_one_shuffle(spark, sf001):
     assert _plan(Inputs(spark, sf001).clicks.duplicates).count("Exchange ") == 1
+
+
+def test_change_feed_joins_the_catalogue_to_changed_clicks_only(spark, sf001):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large catalogue
+    try:
+        plan = _plan(final_table_changes(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Clicks of both loads, their changes, and the catalogue.
+    assert plan.count("Exchange ") == 4
