@@ -1,5 +1,6 @@
 """Plan shape of the flagship: pruned scans, no Python in the hot path, bounded broadcasts."""
 
+from clickmill.plans import steps
 from clickmill.plans.incremental import final_table_changes
 from clickmill.plans.tables import Inputs
 
@@ -36,6 +37,10 @@ def test_winners_use_partial_aggregation_not_a_window(spark, sf001):
     assert "partial_max" in plan
 
 
+def test_no_task_runs_several_of_the_joins_by_type(spark, sf0001):
+    assert "Join" not in _plan(steps.join_by_type(spark, sf0001))
+
+
 def test_key_filters_reach_the_scan(spark, sf001):
     kept = Inputs(spark, sf001).clicks.kept
     plan = kept._jdf.queryExecution().executedPlan().toString()
