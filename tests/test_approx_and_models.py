@@ -78,3 +78,8 @@ def test_recommendations_are_unseen_and_ten_per_visitor(spark, sf0001):
     per_visitor = recs.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
     assert per_visitor.filter("n != 10 OR top != 10").count() == 0
     assert per_visitor.count() == final.select("visitor_id").distinct().count()
+
+
+def test_order_propensity_builds_its_features_once(spark, sf0001):
+    plan = models.order_propensity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
