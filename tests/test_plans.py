@@ -37,6 +37,13 @@ def test_winners_use_partial_aggregation_not_a_window(spark, sf001):
     assert "partial_max" in plan
 
 
+def test_winners_are_sorted_after_the_shuffle_by_key_only(spark, sf001):
+    plan = _plan(Inputs(spark, sf001).clicks.kept)
+    assert plan.count("Exchange") == 1
+    before = plan.split("Exchange")[1]
+    assert "Sort" not in before and "Aggregate" not in before
+
+
 def test_no_task_runs_several_of_the_joins_by_type(spark, sf0001):
     assert "Join" not in _plan(steps.join_by_type(spark, sf0001))
 
