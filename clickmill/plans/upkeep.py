@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from clickmill.functions import timestamp_literal, whole_seconds
 from clickmill.operators.dedup import rows_not_in, winners
+from clickmill.operators.prefilter import split_by_match
 from clickmill.operators.quality import assert_gates, conform_to_contract, contract_type
 from clickmill.plans import load
 from clickmill.plans.sql_base import stage_sql, stages_over
@@ -85,8 +86,9 @@ def apply_changes(table: DatedTable, changes: DataFrame, contract: Contract) ->
     if not days:
         return
     names = [name for name, _, _ in contract]
-    kept = table.read(days).join(changes.select(*FINAL_KEYS), FINAL_KEYS, "left_anti").select(*names)
-    folder = table.stage(kept.unionByName(changes.filter("event_d IS NOT NULL").select(*names)))
+    candidates, untouched = split_by_match(table.read(days).select(*names), changes, FINAL_KEYS)
+    kept = candidates.join(changes.select(*FINAL_KEYS), FINAL_KEYS, "left_anti").select(*names)
+    folder = table.stage(kept.unionByName(changes.filter("event_d IS NOT NULL").select(*names)), untouched)
     assert_gates(table.staged(folder), FINAL_KEYS, table_name=FINAL_TABLE)
     table.commit(folder, days)
 
@@ -143,7 +145,8 @@ def erase_clicks(
     rebuilt = changed_rows(load.final_rows(heirs, clean_items, None, contract), gone, load_ts)
     without = gone.join(heirs.select(*CLICK_KEYS), FINAL_KEYS, "left_anti").select(*FINAL_KEYS, F.col("event_d").alias("old_d"))
     apply_changes(table, rebuilt.unionByName(without, allowMissingColumns=True), contract)
-    rejects.overwrite(rows_not_in(superseded, click_form(table.read())), CLICK_DUPLICATE_TABLE)
+    current, _ = split_by_match(click_form(table.read()), superseded, CLICK_COLUMNS)
+    rejects.overwrite(rows_not_in(superseded, current), CLICK_DUPLICATE_TABLE)
     rejects.overwrite(stage_parquet(rejects.read(spark, CLICK_NULL_TABLE).filter(stays), "sparse-clicks"), CLICK_NULL_TABLE)
 
 

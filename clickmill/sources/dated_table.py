@@ -49,12 +49,18 @@ class DatedTable:
             return self._spark.createDataFrame([], self._schema)
         return self._spark.read.schema(self._schema).parquet(*chosen)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows to a new folder that no version names yet, and return it."""
+    def stage(self, rows: DataFrame, settled: DataFrame | None = None) -> str:
+        """Write rows to a new folder that no version names yet, and return it.
+
+        ``settled`` are further rows, read from this table and not shuffled since: they
+        lie together by date already and are written as they come.
+        """
         folder = f"{self._root}/data/{uuid.uuid4().hex}"
-        dated = rows.select(*self._schema.names, F.col(self._date).alias(_FOLDER_DATE))
         # Few files for each date, and a large date in several.
-        dated.hint("rebalance", _FOLDER_DATE).write.partitionBy(_FOLDER_DATE).parquet(folder)
+        dealt = rows.select(*self._schema.names).hint("rebalance", self._date)
+        if settled is not None:
+            dealt = dealt.unionByName(settled.select(*self._schema.names))
+        dealt.withColumn(_FOLDER_DATE, F.col(self._date)).write.partitionBy(_FOLDER_DATE).parquet(folder)
         return folder
 
     def staged(self, folder: str) -> DataFrame:
