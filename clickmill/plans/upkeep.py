@@ -117,11 +117,12 @@ def refresh_items(
     Only items that landed are cleaned again, from all their rows in ``raw_items``,
     and only their clicks are compared.
     """
-    touched = landed.filter(F.col(JOIN_KEY).isNotNull()).select(JOIN_KEY).distinct()
+    touched = stage_parquet(landed.filter(F.col(JOIN_KEY).isNotNull()).select(JOIN_KEY).distinct(), "landed-items")
     items = load.clean_items(raw_items.join(touched, JOIN_KEY, "left_semi")).kept
     values = [column for column in ITEM_COLUMNS if column != JOIN_KEY]
     now, before = F.struct(*[F.col(f"now.{c}") for c in values]), F.struct(*[F.col(f"row.{c}") for c in values])
-    changed = table.read().alias("row").join(items.alias("now"), JOIN_KEY).filter(~now.eqNullSafe(before))
+    candidates, _ = split_by_match(table.read(), touched, [JOIN_KEY])
+    changed = candidates.alias("row").join(items.alias("now"), JOIN_KEY).filter(~now.eqNullSafe(before))
     stamp = timestamp_literal(whole_seconds(load_ts))
     columns = [stamp.alias(name) if name == "record_load_ts" else F.col(JOIN_KEY) if name == JOIN_KEY
                else F.col(f"{'now' if name in values else 'row'}.{name}") for name, _, _ in contract]
