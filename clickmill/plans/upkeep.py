@@ -103,7 +103,8 @@ def merge_clicks(
     so this equals a full rebuild).
     """
     increment = stage_parquet(load.clean_clicks(raw_clicks).kept, "click-increment")
-    old = stage_parquet(table.read().join(increment.select(*CLICK_KEYS), FINAL_KEYS, "left_semi"), "touched-rows")
+    candidates, _ = split_by_match(table.read(), increment, FINAL_KEYS)
+    old = stage_parquet(candidates.join(increment.select(*CLICK_KEYS), FINAL_KEYS, "left_semi"), "touched-rows")
     best = winners(click_form(old).unionByName(increment), CLICK_KEYS, CLICK_WINNER_ORDER)
     rebuilt = load.final_rows(best, clean_items, None, contract)
     apply_changes(table, changed_rows(rebuilt, old, load_ts), contract)
